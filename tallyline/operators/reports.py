@@ -129,9 +129,8 @@ def top_abandoned_parts(top: DataFrame) -> DataFrame:
         F.struct(F.lit("answered").alias("series"), F.col("answered").alias("calls")),
         F.struct(F.lit("abandoned").alias("series"), F.col("abandoned").alias("calls")),
     )
-    return top.select(
-        "rank", (n + 1 - F.col("rank")).cast("int").alias("display_pos"), "interval_no", F.inline(parts)
-    )
+    counted = top.withColumn("display_pos", (n + 1 - F.col("rank")).cast("int"))
+    return counted.select("rank", "display_pos", "interval_no", F.inline(parts))
 
 
 # ---- series --------------------------------------------------------------------------------

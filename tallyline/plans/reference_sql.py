@@ -1 +1,411 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return; used by tests."""
+"""Reference SQL (DuckDB dialect) stating what the queries return, for tests.
+
+Each constant is a complete query over views named like the input tables
+(``call_intervals``, ``wait_bands``). The typing and rounding rules are written once as SQL
+snippets and shared by every statement. Rounding of ratios is done with exact integer
+arithmetic, as in the Spark code, so both engines agree to the last digit.
+"""
+
+from __future__ import annotations
+
+WS = r"[ \t\n\x0B\f\r]"
+COUNT_RE = rf"\A{WS}*([+-]?[0-9]+)(?:\.[0-9]*)?{WS}*\z"
+NUMBER_RE = rf"\A{WS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WS}*\z"
+BLANK_RE = rf"\A{WS}*\z"
+
+
+def _count(x: str) -> str:
+    return f"TRY_CAST(regexp_extract({x}, '{COUNT_RE}', 1) AS INTEGER)"
+
+
+def _hms(x: str) -> str:
+    parts = [f"CAST({_count(f'str_split({x}, {chr(39)}:{chr(39)})[{i}]')} AS BIGINT)" for i in (1, 2, 3)]
+    return f"TRY_CAST({parts[0]} * 3600 + {parts[1]} * 60 + {parts[2]} AS INTEGER)"
+
+
+def _pct(x: str) -> str:
+    return f"TRY_CAST(regexp_extract(replace({x}, '%', ''), '{NUMBER_RE}', 1) AS DOUBLE)"
+
+
+def _ratio(num: str, den: str, digits: int, scale: int = 1) -> str:
+    """scale*num/den rounded half up (away from zero) to ``digits`` decimals, exactly."""
+    unit = 10**digits
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    q = f"((abs({n}) * {2 * scale * unit} + abs({d})) // (abs({d}) * 2))"
+    return f"(CASE WHEN {d} <> 0 THEN CAST(sign({n}) * sign({d}) * {q} AS DOUBLE) / {float(unit)} END)"
+
+
+def _cents_mean(total: str, count: str, digits: int) -> str:
+    return _ratio(f"({total}) * 100", f"({count}) * 100", digits)
+
+
+def _round(x: str, digits: int) -> str:
+    return f"CAST(ROUND(TRY_CAST({x} AS DECIMAL(18,6)), {digits}) AS DOUBLE)"
+
+
+def _corr(x: str, y: str) -> str:
+    sx = f"stddev_pop(CASE WHEN {y} IS NOT NULL THEN {x} END)"
+    sy = f"stddev_pop(CASE WHEN {x} IS NOT NULL THEN {y} END)"
+    return _round(f"covar_pop({x}, {y}) / nullif({sx} * {sy}, 0)", 3)
+
+
+def _band(w: str) -> str:
+    return (
+        f"CASE WHEN {w} <= 30 THEN '0-30s' WHEN {w} <= 60 THEN '31-60s' WHEN {w} <= 120 THEN '61-120s' "
+        f"WHEN {w} <= 300 THEN '121-300s' ELSE '>300s' END"
+    )
+
+
+def _band_rank(label: str) -> str:
+    return (
+        f"CAST(CASE {label} WHEN '0-30s' THEN 1 WHEN '31-60s' THEN 2 WHEN '61-120s' THEN 3 "
+        f"WHEN '121-300s' THEN 4 WHEN '>300s' THEN 5 END AS INTEGER)"
+    )
+
+
+TYPED_SELECT = f"""
+    {_count('index_no')} AS interval_no,
+    {_count('incoming_calls')} AS incoming,
+    {_count('answered_calls')} AS answered,
+    {_count('abandoned_calls')} AS abandoned,
+    {_hms('answer_speed_avg')} AS answer_speed_sec,
+    {_hms('talk_duration_avg')} AS talk_duration_sec,
+    {_hms('waiting_time_avg')} AS waiting_time_sec,
+    {_pct('answer_rate')} AS answer_rate_pct,
+    {_pct('service_level_20s')} AS service_level_pct"""
+
+DETAIL_CTE = f"""typed AS (
+  SELECT center, queue, export_file, received_at,{TYPED_SELECT}
+  FROM call_intervals
+), detail AS (
+  SELECT *,
+    {_ratio('abandoned', 'incoming', 2, 100)} AS abandon_rate_pct,
+    {_ratio('answered', 'incoming', 2, 100)} AS response_rate_pct,
+    answer_speed_sec AS asa_sec,
+    TRY_CAST(CAST(talk_duration_sec AS BIGINT) + answer_speed_sec AS INTEGER) AS aht_sec,
+    {_band('waiting_time_sec')} AS wait_band
+  FROM typed
+)"""
+
+INTERVAL_DETAIL_SQL = f"WITH {DETAIL_CTE} SELECT * FROM detail"
+
+PARSE_COUNTS_SQL = f"WITH {DETAIL_CTE} SELECT center, queue, export_file, received_at, interval_no, incoming, answered, abandoned FROM detail"
+
+PARSE_DURATIONS_SQL = f"""WITH {DETAIL_CTE}
+SELECT center, queue, export_file, received_at, answer_speed_sec, talk_duration_sec, waiting_time_sec FROM detail"""
+
+PARSE_PERCENTS_SQL = f"WITH {DETAIL_CTE} SELECT center, queue, export_file, received_at, answer_rate_pct, service_level_pct FROM detail"
+
+VOLUMES = """count(*) AS intervals,
+    CAST(sum(incoming) AS BIGINT) AS total_incoming,
+    CAST(sum(answered) AS BIGINT) AS total_answered,
+    CAST(sum(abandoned) AS BIGINT) AS total_abandoned"""
+
+SUMMARY_SELECT = f"""{VOLUMES},
+    {_ratio('sum(abandoned)', 'sum(incoming)', 2, 100)} AS abandon_rate,
+    {_ratio('sum(answered)', 'sum(incoming)', 2, 100)} AS response_rate,
+    {_ratio('sum(asa_sec)', 'count(asa_sec)', 1)} AS asa_avg_sec,
+    {_ratio('sum(aht_sec)', 'count(aht_sec)', 1)} AS aht_avg_sec,
+    {_ratio('sum(waiting_time_sec)', 'count(waiting_time_sec)', 1)} AS wait_avg_sec,
+    {_round('avg(service_level_pct)', 1)} AS service_level_avg,
+    {_corr('waiting_time_sec', 'abandoned')} AS wait_abandon_corr"""
+
+GLOBAL_SUMMARY_SQL = f"WITH {DETAIL_CTE} SELECT {SUMMARY_SELECT} FROM detail"
+
+CALL_VOLUMES_SQL = f"WITH {DETAIL_CTE} SELECT {VOLUMES} FROM detail"
+
+GLOBAL_RATES_SQL = f"""WITH {DETAIL_CTE}
+SELECT {_ratio('sum(abandoned)', 'sum(incoming)', 2, 100)} AS abandon_rate,
+       {_ratio('sum(answered)', 'sum(incoming)', 2, 100)} AS response_rate
+FROM detail"""
+
+TIME_MEANS_SQL = f"""WITH {DETAIL_CTE}
+SELECT {_ratio('sum(asa_sec)', 'count(asa_sec)', 1)} AS asa_avg_sec,
+       {_ratio('sum(aht_sec)', 'count(aht_sec)', 1)} AS aht_avg_sec,
+       {_ratio('sum(waiting_time_sec)', 'count(waiting_time_sec)', 1)} AS wait_avg_sec
+FROM detail"""
+
+SERVICE_LEVEL_MEAN_SQL = f"WITH {DETAIL_CTE} SELECT {_round('avg(service_level_pct)', 1)} AS service_level_avg FROM detail"
+
+WAIT_ABANDON_CORR_SQL = f"WITH {DETAIL_CTE} SELECT {_corr('waiting_time_sec', 'abandoned')} AS wait_abandon_corr FROM detail"
+
+SUMMARY_BY_CENTER_SQL = f"WITH {DETAIL_CTE} SELECT center, {SUMMARY_SELECT} FROM detail GROUP BY center"
+
+SUMMARY_BY_QUEUE_SQL = f"WITH {DETAIL_CTE} SELECT center, queue, {SUMMARY_SELECT} FROM detail GROUP BY center, queue"
+
+SUMMARY_BY_EXPORT_FILE_SQL = f"WITH {DETAIL_CTE} SELECT export_file, center, {SUMMARY_SELECT} FROM detail GROUP BY export_file, center"
+
+SEGMENT_SELECT = f"""wait_band,
+    {_band_rank('wait_band')} AS band_rank,
+    count(*) AS intervals,
+    {_cents_mean('sum(CAST(abandon_rate_pct AS DECIMAL(20,2)))', 'count(abandon_rate_pct)', 2)} AS abandon_rate_avg,
+    {_ratio('sum(asa_sec)', 'count(asa_sec)', 1)} AS asa_avg_sec,
+    {_ratio('sum(aht_sec)', 'count(aht_sec)', 1)} AS aht_avg_sec,
+    {_round('avg(service_level_pct)', 1)} AS service_level_avg,
+    CAST(sum(incoming) AS BIGINT) AS total_incoming,
+    CAST(sum(abandoned) AS BIGINT) AS total_abandoned"""
+
+SEGMENTS_CTE = f"{DETAIL_CTE}, segments AS (SELECT {SEGMENT_SELECT} FROM detail GROUP BY wait_band)"
+SUMMARY_CTE = f"summary AS (SELECT {SUMMARY_SELECT} FROM detail)"
+
+BAND_SEGMENTS_SQL = f"WITH {SEGMENTS_CTE} SELECT * FROM segments"
+
+SEGMENTS_BY_CENTER_SQL = f"WITH {DETAIL_CTE} SELECT center, {SEGMENT_SELECT} FROM detail GROUP BY center, wait_band"
+
+COUNT_CONSISTENCY_SQL = f"""WITH {DETAIL_CTE}, flagged AS (
+  SELECT center, incoming, (incoming IS NOT NULL AND answered IS NOT NULL AND abandoned IS NOT NULL) AS ok,
+         CAST(answered AS BIGINT) + abandoned AS handled
+  FROM detail)
+SELECT center, count(*) AS intervals,
+       count(*) FILTER (WHERE ok) AS checked,
+       count(*) FILTER (WHERE ok AND handled <> incoming) AS mismatched,
+       count(*) FILTER (WHERE ok AND handled > incoming) AS exceeding,
+       count(*) FILTER (WHERE incoming = 0) AS zero_incoming
+FROM flagged GROUP BY center"""
+
+WAIT_BAND_LOOKUP_SQL = f"""WITH {DETAIL_CTE}
+SELECT d.center, d.export_file, d.interval_no, d.waiting_time_sec,
+       CAST(b.band_rank AS INTEGER) AS band_rank, b.band_label
+FROM detail d LEFT JOIN wait_bands b ON b.band_label = d.wait_band"""
+
+WAIT_BAND_EDGES_SQL = f"""WITH {DETAIL_CTE}
+SELECT waiting_time_sec, wait_band, {_band_rank('wait_band')} AS band_rank, count(*) AS rows
+FROM detail GROUP BY waiting_time_sec, wait_band"""
+
+BAND_SHARE_BY_CENTER_SQL = f"""WITH {DETAIL_CTE}, c AS (
+  SELECT center, wait_band, count(*) AS intervals FROM detail GROUP BY center, wait_band)
+SELECT center, wait_band, {_band_rank('wait_band')} AS band_rank, intervals,
+       {_ratio('intervals', 'sum(intervals) OVER (PARTITION BY center)', 2, 100)} AS share_pct
+FROM c"""
+
+SUMMARY_BY_MONTH_SQL = f"""WITH {DETAIL_CTE}
+SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, {VOLUMES},
+       {_ratio('sum(abandoned)', 'sum(incoming)', 2, 100)} AS abandon_rate,
+       {_ratio('sum(answered)', 'sum(incoming)', 2, 100)} AS response_rate,
+       {_ratio('sum(waiting_time_sec)', 'count(waiting_time_sec)', 1)} AS wait_avg_sec
+FROM detail GROUP BY 1"""
+
+SUMMARY_ROLLUP_SQL = f"""WITH {DETAIL_CTE}
+SELECT CASE grouping(center, queue) WHEN 0 THEN 'queue' WHEN 1 THEN 'center' ELSE 'all' END AS level,
+       center, queue, count(*) AS intervals,
+       CAST(sum(incoming) AS BIGINT) AS total_incoming, CAST(sum(abandoned) AS BIGINT) AS total_abandoned,
+       {_ratio('sum(abandoned)', 'sum(incoming)', 2, 100)} AS abandon_rate
+FROM detail GROUP BY ROLLUP (center, queue)"""
+
+TREND_SELECT = """regr_slope(abandoned, waiting_time_sec) AS slope,
+       regr_intercept(abandoned, waiting_time_sec) AS intercept,
+       min(CASE WHEN abandoned IS NOT NULL THEN waiting_time_sec END) AS x_min,
+       max(CASE WHEN abandoned IS NOT NULL THEN waiting_time_sec END) AS x_max,
+       count(*) FILTER (WHERE abandoned IS NOT NULL AND waiting_time_sec IS NOT NULL) AS pairs"""
+
+TREND_LINE_SQL = f"WITH {DETAIL_CTE} SELECT {TREND_SELECT} FROM detail"
+
+TREND_BY_CENTER_SQL = f"WITH {DETAIL_CTE} SELECT center, {TREND_SELECT} FROM detail GROUP BY center HAVING pairs > 0"
+
+TREND_POINTS_SQL = f"""WITH {DETAIL_CTE}, line AS (SELECT {TREND_SELECT} FROM detail)
+SELECT 'start' AS point, CAST(x_min AS DOUBLE) AS x, slope * x_min + intercept AS y FROM line WHERE slope IS NOT NULL
+UNION ALL
+SELECT 'end', CAST(x_max AS DOUBLE), slope * x_max + intercept FROM line WHERE slope IS NOT NULL"""
+
+WAIT_ABANDON_POINTS_SQL = f"""WITH {DETAIL_CTE}
+SELECT waiting_time_sec AS wait_sec, abandoned, count(*) AS points FROM detail
+WHERE waiting_time_sec IS NOT NULL AND abandoned IS NOT NULL GROUP BY 1, 2"""
+
+TOP_ORDER = "abandoned DESC NULLS LAST, interval_no ASC NULLS LAST, export_file ASC, center ASC, answered DESC NULLS LAST"
+TOP_CTE = f"""{DETAIL_CTE}, top AS (
+  SELECT CAST(row_number() OVER (ORDER BY {TOP_ORDER}) AS INTEGER) AS rank,
+         center, export_file, interval_no, answered, abandoned
+  FROM detail ORDER BY {TOP_ORDER} LIMIT 10)"""
+
+TOP_ABANDONED_SQL = f"WITH {TOP_CTE} SELECT * FROM top"
+
+TOP_ABANDONED_PARTS_SQL = f"""WITH {TOP_CTE}
+SELECT rank, CAST((SELECT count(*) FROM top) + 1 - rank AS INTEGER) AS display_pos, interval_no,
+       'answered' AS series, answered AS calls FROM top
+UNION ALL
+SELECT rank, CAST((SELECT count(*) FROM top) + 1 - rank AS INTEGER), interval_no, 'abandoned', abandoned FROM top"""
+
+TOP_ABANDONED_BY_CENTER_SQL = f"""WITH {DETAIL_CTE}, ranked AS (
+  SELECT center, CAST(row_number() OVER (PARTITION BY center ORDER BY abandoned DESC NULLS LAST,
+         interval_no ASC NULLS LAST, export_file ASC, answered DESC NULLS LAST) AS INTEGER) AS rank,
+         export_file, interval_no, answered, abandoned
+  FROM detail)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+VOLUME_SERIES_SQL = f"""WITH {DETAIL_CTE}
+SELECT center, export_file, interval_no, 'answered' AS series, answered AS calls FROM detail
+UNION ALL
+SELECT center, export_file, interval_no, 'abandoned', abandoned FROM detail"""
+
+VOLUME_STACKED_SQL = f"""WITH {DETAIL_CTE}
+SELECT center, export_file, interval_no, answered AS answered_top,
+       TRY_CAST(CAST(answered AS BIGINT) + abandoned AS INTEGER) AS total_top
+FROM detail"""
+
+OUTCOME_SHARE_SQL = f"""WITH {DETAIL_CTE}, {SUMMARY_CTE}
+SELECT 'answered' AS outcome, total_answered AS calls,
+       CAST(total_answered AS DOUBLE) * 100 / nullif(CAST(total_answered + total_abandoned AS DOUBLE), 0) AS share_pct,
+       total_incoming FROM summary
+UNION ALL
+SELECT 'abandoned', total_abandoned,
+       CAST(total_abandoned AS DOUBLE) * 100 / nullif(CAST(total_answered + total_abandoned AS DOUBLE), 0),
+       total_incoming FROM summary"""
+
+
+def _fixed(x: str, digits: int, suffix: str) -> str:
+    return f"coalesce(CAST(CAST({x} AS DECIMAL(38,{digits})) AS VARCHAR) || '{suffix}', '—')"
+
+
+def _thousands(x: str) -> str:
+    return f"coalesce(format('{{:,}}', {x}), '—')"
+
+
+HEADER_TOTALS_SQL = f"""WITH {DETAIL_CTE}, {SUMMARY_CTE}
+SELECT intervals, total_incoming, {_thousands('intervals')} AS intervals_text,
+       {_thousands('total_incoming')} AS incoming_text
+FROM summary"""
+
+KPI_CARDS_SQL = f"""WITH {DETAIL_CTE}, {SUMMARY_CTE}
+SELECT 1 AS card_no, 'abandon_rate' AS metric, {_fixed('abandon_rate', 2, '%')} AS value_text,
+       {_thousands('total_abandoned')} || ' calls lost' AS note_text FROM summary
+UNION ALL SELECT 2, 'response_rate', {_fixed('response_rate', 2, '%')},
+       {_thousands('total_answered')} || ' calls answered' FROM summary
+UNION ALL SELECT 3, 'asa', {_fixed('asa_avg_sec', 1, 's')}, 'average speed of answer' FROM summary
+UNION ALL SELECT 4, 'aht', {_fixed('aht_avg_sec', 1, 's')}, 'average handle time (talk + answer)' FROM summary
+UNION ALL SELECT 5, 'service_level', {_fixed('service_level_avg', 1, '%')}, 'mean share answered within 20 s' FROM summary"""
+
+BAND_SEVERITY_SQL = f"""WITH {SEGMENTS_CTE}
+SELECT wait_band, abandon_rate_avg,
+       CASE WHEN abandon_rate_avg < 3 THEN 'good' WHEN abandon_rate_avg < 10 THEN 'warning' ELSE 'bad' END AS severity
+FROM segments"""
+
+BAND_TABLE_SQL = f"""WITH {SEGMENTS_CTE}, ranked AS (
+  SELECT s.*, CAST(b.band_rank AS INTEGER) AS scale_rank
+  FROM segments s LEFT JOIN wait_bands b ON b.band_label = s.wait_band)
+SELECT CAST(row_number() OVER (ORDER BY scale_rank ASC NULLS LAST, wait_band) AS INTEGER) AS pos,
+       wait_band AS band, scale_rank AS band_rank, intervals AS days, abandon_rate_avg AS abandon_pct,
+       asa_avg_sec AS asa_s, aht_avg_sec AS aht_s, service_level_avg AS service_level_pct,
+       total_incoming AS calls, total_abandoned AS abandoned
+FROM ranked"""
+
+BAND_ORDER_SQL = f"""WITH {SEGMENTS_CTE}, ranked AS (
+  SELECT s.*, CAST(b.band_rank AS INTEGER) AS scale_rank
+  FROM segments s LEFT JOIN wait_bands b ON b.band_label = s.wait_band)
+SELECT wait_band, scale_rank AS band_rank,
+       CAST(row_number() OVER (ORDER BY scale_rank ASC NULLS LAST, wait_band) AS INTEGER) AS position,
+       intervals, abandon_rate_avg
+FROM ranked"""
+
+LAST_BAND_SQL = f"""WITH {SEGMENTS_CTE}
+SELECT wait_band, band_rank, abandon_rate_avg, intervals FROM segments ORDER BY band_rank DESC NULLS LAST LIMIT 1"""
+
+KEY_FINDING_SQL = f"""WITH {SEGMENTS_CTE}, {SUMMARY_CTE},
+last AS (SELECT * FROM segments ORDER BY band_rank DESC NULLS LAST LIMIT 1)
+SELECT last.wait_band AS last_band, last.abandon_rate_avg AS last_band_rate,
+       coalesce(printf('%.1f', last.abandon_rate_avg) || '%', '—') AS last_band_rate_text,
+       summary.wait_abandon_corr
+FROM last CROSS JOIN summary"""
+
+UNDER_TWO_MIN_RATE_SQL = f"""WITH {SEGMENTS_CTE},
+last AS (SELECT * FROM segments ORDER BY band_rank DESC NULLS LAST LIMIT 1),
+short AS (
+  SELECT {_cents_mean('sum(CAST(abandon_rate_pct AS DECIMAL(20,2))) FILTER (WHERE waiting_time_sec <= 120)',
+                      'count(abandon_rate_pct) FILTER (WHERE waiting_time_sec <= 120)', 2)} AS under_two_min_rate,
+         count(*) FILTER (WHERE waiting_time_sec <= 120) AS under_two_min_rows
+  FROM detail)
+SELECT short.*, last.wait_band AS last_band, last.abandon_rate_avg AS last_band_rate
+FROM short LEFT JOIN last ON true"""
+
+ASSEMBLE_ROW_SQL = GLOBAL_SUMMARY_SQL
+BATCH_RUN_OUTPUTS_SQL = BAND_SEGMENTS_SQL
+INTERVAL_DETAIL_STREAM_SQL = INTERVAL_DETAIL_SQL
+INCREMENTAL_DETAIL_LOAD_SQL = INTERVAL_DETAIL_SQL
+GLOBAL_SUMMARY_STREAM_SQL = GLOBAL_SUMMARY_SQL
+BAND_SEGMENTS_STREAM_SQL = BAND_SEGMENTS_SQL
+
+RAW_COLUMNS = (
+    "center, queue, export_file, received_at, index_no, incoming_calls, answered_calls, answer_rate, "
+    "abandoned_calls, answer_speed_avg, talk_duration_avg, waiting_time_avg, service_level_20s"
+)
+
+INTERVAL_CSV_ROUNDTRIP_SQL = f"SELECT {RAW_COLUMNS} FROM call_intervals"
+
+DISTINCT_INTERVALS_SQL = f"SELECT {RAW_COLUMNS}, count(*) AS copies FROM call_intervals GROUP BY ALL"
+
+BASE_FILE = "regexp_replace(export_file, '_resent(\\.csv)\\z', '\\1')"
+
+REDELIVERED_FILES_SQL = f"""WITH files AS (
+  SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at, count(*) AS lines
+  FROM call_intervals GROUP BY export_file)
+SELECT base_file, count(*) AS deliveries, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at, CAST(sum(lines) AS BIGINT) AS lines
+FROM files GROUP BY base_file HAVING count(*) >= 2"""
+
+LATEST_DELIVERY_DETAIL_SQL = f"""WITH {DETAIL_CTE}, files AS (
+  SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at FROM call_intervals GROUP BY export_file),
+winners AS (
+  SELECT export_file FROM (
+    SELECT export_file, row_number() OVER (PARTITION BY base_file ORDER BY received_at DESC, export_file DESC) AS r
+    FROM files) WHERE r = 1)
+SELECT center, queue, export_file, received_at, {BASE_FILE} AS base_file, interval_no, incoming, answered, abandoned,
+       answer_speed_sec, talk_duration_sec, waiting_time_sec, answer_rate_pct, service_level_pct,
+       abandon_rate_pct, response_rate_pct, asa_sec, aht_sec, wait_band
+FROM detail WHERE export_file IN (SELECT export_file FROM winners)"""
+
+LATEST_DELIVERY_STREAM_SQL = LATEST_DELIVERY_DETAIL_SQL
+
+QUEUES_APPROX_SQL = """SELECT center, count(*) AS rows, count(DISTINCT queue) AS queues, count(DISTINCT export_file) AS files
+FROM call_intervals GROUP BY center"""
+
+COLUMN_KINDS = (
+    ("index_no", "count"),
+    ("incoming_calls", "count"),
+    ("answered_calls", "count"),
+    ("abandoned_calls", "count"),
+    ("answer_speed_avg", "duration"),
+    ("talk_duration_avg", "duration"),
+    ("waiting_time_avg", "duration"),
+    ("answer_rate", "percent"),
+    ("service_level_20s", "percent"),
+)
+_PARSE = {"count": _count, "duration": _hms, "percent": _pct}
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR regexp_full_match({c}, '{BLANK_RE}'))"
+
+
+def _bad(c: str, kind: str) -> str:
+    return f"(NOT {_blank(c)} AND {_PARSE[kind](c)} IS NULL)"
+
+
+UNPARSABLE_CELLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_blank(c)}) AS empty_cells, "
+    f"count(*) FILTER (WHERE {_bad(c, k)}) AS bad_cells, "
+    f"count(*) FILTER (WHERE NOT {_blank(c)} AND NOT {_bad(c, k)}) AS good_cells FROM call_intervals"
+    for c, k in COLUMN_KINDS
+)
+
+_BAD_LIST = ", ".join(f"CASE WHEN {_bad(c, k)} THEN '{c}' END" for c, k in sorted(COLUMN_KINDS))
+
+INTERVAL_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT center, queue, export_file, received_at, index_no,
+         list_filter([{_BAD_LIST}], lambda x: x IS NOT NULL) AS bad_columns
+  FROM call_intervals)
+WHERE len(bad_columns) > 0"""
+
+INTERVAL_KPI_BATCH_SQL = f"""WITH {SEGMENTS_CTE}
+SELECT 'detail' AS dataset, count(*) AS rows_written FROM detail
+UNION ALL SELECT 'summary', 1
+UNION ALL SELECT 'segments', (SELECT count(*) FROM segments)"""
+
+REPORT_DATASETS_SQL = f"""WITH {SEGMENTS_CTE}, {SUMMARY_CTE},
+line AS (SELECT {TREND_SELECT} FROM detail)
+SELECT 'kpi_cards' AS dataset, 5 AS rows_written
+UNION ALL SELECT 'header_totals', 1
+UNION ALL SELECT 'outcome_share', 2
+UNION ALL SELECT 'band_table', (SELECT count(*) FROM segments)
+UNION ALL SELECT 'trend_points', (SELECT CASE WHEN slope IS NULL THEN 0 ELSE 2 END FROM line)
+UNION ALL SELECT 'top_abandoned', (SELECT least(10, count(*)) FROM detail)
+UNION ALL SELECT 'volume_series', (SELECT 2 * count(*) FROM detail)
+UNION ALL SELECT 'key_finding', (SELECT least(1, count(*)) FROM segments)"""
