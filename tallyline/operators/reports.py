@@ -16,21 +16,17 @@ from tallyline.operators.bands import band_rank, rank_lookup, severity
 
 TOP_K = 10
 
-# Order of the top-abandonment chart: most abandoned first, then a total order on the rest.
-TOP_ORDER = (
-    F.desc_nulls_last("abandoned"),
-    F.asc_nulls_last("interval_no"),
-    F.asc("export_file"),
-    F.asc("center"),
-    F.desc_nulls_last("answered"),
-)
-# The same order within one centre.
-TOP_ORDER_WITHIN = (
-    F.desc_nulls_last("abandoned"),
-    F.asc_nulls_last("interval_no"),
-    F.asc("export_file"),
-    F.desc_nulls_last("answered"),
-)
+# Order of the top-abandonment chart: most abandoned first, then a total order on the rest
+# (column name, descending).
+TOP_ORDER = (("abandoned", True), ("interval_no", False), ("export_file", False), ("center", False), ("answered", True))
+
+
+def top_order(within: str | None = None) -> list[Column]:
+    """Sort expressions of the top-abandonment order, leaving out the ``within`` key column."""
+    return [
+        F.desc_nulls_last(c) if desc else F.asc_nulls_last(c) for c, desc in TOP_ORDER if c != within
+    ]
+
 
 # The five headline cards: metric, summary column, decimals, unit suffix.
 KPI_CARDS = (
@@ -102,18 +98,18 @@ def wait_abandon_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 1
 
 def top_abandoned(detail: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` rows with most abandoned calls, ranked; plans as TakeOrderedAndProject."""
-    top = detail.select("center", "export_file", "interval_no", "answered", "abandoned").orderBy(*TOP_ORDER).limit(k)
-    rank = F.row_number().over(Window.orderBy(*TOP_ORDER)).cast("int")
+    top = detail.select("center", "export_file", "interval_no", "answered", "abandoned").orderBy(*top_order()).limit(k)
+    rank = F.row_number().over(Window.orderBy(*top_order())).cast("int")
     return top.select(rank.alias("rank"), "center", "export_file", "interval_no", "answered", "abandoned")
 
 
 def top_abandoned_by(detail: DataFrame, key: str = "center", k: int = TOP_K) -> DataFrame:
-    """Top ``k`` rows per ``key`` (a column other than ``center``, ``export_file`` and the counts).
+    """Top ``k`` rows per ``key``.
 
     ``row_number() <= k`` over a window lets Catalyst insert a partial WindowGroupLimit
     before the shuffle, so a hot key contributes at most ``k`` rows per map task.
     """
-    w = Window.partitionBy(key).orderBy(*TOP_ORDER_WITHIN)
+    w = Window.partitionBy(key).orderBy(*top_order(within=key))
     return (
         detail.select(key, "export_file", "interval_no", "answered", "abandoned")
         .withColumn("rank", F.row_number().over(w).cast("int"))
