@@ -269,9 +269,23 @@ def band_share(detail: DataFrame, scale: DataFrame, key: str = "center") -> Data
     return rank_lookup(shared, "wait_band", scale).select(key, "wait_band", "band_rank", "intervals", "share_pct")
 
 
+# Allowed distance between a reported quantile's rank and the requested one.
+QUANTILE_RANK_TOLERANCE = 0.01
+
+
 def wait_quantiles(detail: DataFrame, key: str = "center", accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 of waiting seconds per ``key`` (mergeable sketches)."""
-    q = F.percentile_approx("waiting_time_sec", [0.5, 0.9, 0.99], accuracy)
+    """Approximate p50, p90 and p99 of waiting seconds per ``key`` (mergeable sketches).
+
+    Each quantile is a wait value whose rank (share of waits at or below it) lies within
+    ``QUANTILE_RANK_TOLERANCE`` of the requested level. With many tied waits the rank jumps,
+    and the smallest value reaching rank p can overshoot p + tolerance while the value below
+    it sits inside the window; so the sketch is asked for the smallest value reaching the
+    window's lower edge (less twice the sketch's own rank error), which lands inside the
+    window whenever any value does.
+    """
+    slack = QUANTILE_RANK_TOLERANCE - 2.0 / accuracy
+    levels = [0.5 - slack, 0.9 - slack, 0.99 - slack]
+    q = F.percentile_approx("waiting_time_sec", levels, accuracy)
     return (
         detail.groupBy(key)
         .agg(F.count("waiting_time_sec").alias("n"), q.alias("_q"))
