@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 WS = r"[ \t\n\x0B\f\r]"
 
 # A count: optional sign, ASCII digits, an optional '.' fraction that is dropped.
+COUNT_BODY = rf"{WS}*[+-]?[0-9]+(?:\.[0-9]*)?{WS}*"
 COUNT_PATTERN = rf"\A{WS}*([+-]?[0-9]+)(?:\.[0-9]*)?{WS}*\z"
 
+# A duration: three counts separated by ':'; anything after a third ':' is ignored.
+DURATION_PATTERN = rf"\A{COUNT_BODY}:{COUNT_BODY}:{COUNT_BODY}(?::[\s\S]*)?\z"
+
 # A decimal number: optional sign, digits with an optional '.' fraction, optional exponent.
 NUMBER_PATTERN = rf"\A{WS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WS}*\z"
 
 # Pattern of a cell that counts as empty rather than bad: NULL or only ASCII blanks.
 BLANK_PATTERN = rf"\A{WS}*\z"
 
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -37,15 +40,25 @@ def hms_to_seconds(c: Column | str) -> Column:
     The text is split on ':'; the first three parts are read as counts (parts after the
     third are ignored, minutes or seconds above 59 accepted). Fewer than three parts, an
     unreadable part, or a total outside 32-bit int gives NULL.
+
+    One anchored regex validates all three parts at once; the validated parts are then
+    read numerically (a double read of a validated count is exact in the 32-bit range and
+    truncates the fraction on the cast to long).
     """
-    parts = F.split(_col(c), ":")
-    h, m, s = (to_int(F.get(parts, F.lit(i))).cast("long") for i in range(3))
-    return (h * 3600 + m * 60 + s).try_cast("int")
+    # Validation nulls the input, so the split and casts below stay unconditional and
+    # Spark evaluates the shared split once per cell.
+    valid = F.when(_col(c).rlike(DURATION_PATTERN), _col(c))
+    parts = F.split(valid, ":")
+
+    def part(i: int) -> Column:
+        return F.get(parts, F.lit(i)).try_cast("double").try_cast("int").cast("long")
+
+    return (part(0) * 3600 + part(1) * 60 + part(2)).try_cast("int")
 
 
 def percent_to_double(c: Column | str) -> Column:
     """Percent text -> double in percent units: every '%' removed, the rest read as a number."""
-    stripped = F.regexp_replace(_col(c), "%", "")
+    stripped = F.replace(_col(c), F.lit("%"), F.lit(""))
     return F.regexp_extract(stripped, NUMBER_PATTERN, 1).try_cast("double")
 
 

@@ -17,18 +17,21 @@ def round_to(x: Column, digits: int) -> Column:
     return F.round(x.try_cast("decimal(18,6)"), digits).cast("double")
 
 
-def ratio_half_up(num: Column, den: Column, digits: int, scale: int = 1) -> Column:
+def ratio_half_up(num: Column, den: Column, digits: int, scale: int = 1, wide: bool = True) -> Column:
     """``scale * num / den`` rounded half up (away from zero) to ``digits`` decimals, exactly.
 
-    ``num`` and ``den`` must hold whole numbers (ints, bigints, or decimals with no
-    fraction after scaling). NULL when ``den`` is 0 or either side is NULL.
+    ``num`` and ``den`` must hold whole numbers. With ``wide=False`` both are 32-bit ints and
+    the arithmetic stays in 64-bit longs (per-row rates: small, fast generated code); the
+    default works in DECIMAL(38,0) and takes sums of any size. NULL when ``den`` is 0 or
+    either side is NULL.
     """
-    n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
+    kind = "decimal(38,0)" if wide else "long"
+    n = num.cast(kind)
+    d = den.cast(kind)
     unit = 10**digits
-    twice = F.lit(2 * scale * unit).cast("decimal(38,0)")
+    twice = F.lit(2 * scale * unit).cast(kind)
     # round(|n| * scale * unit / |d|) half up == floor((2 * |n| * scale * unit + |d|) / (2 * |d|))
-    q = F.call_function("div", F.abs(n) * twice + F.abs(d), F.abs(d) * F.lit(2).cast("decimal(38,0)"))
+    q = F.call_function("div", F.abs(n) * twice + F.abs(d), F.abs(d) * F.lit(2).cast(kind))
     sign = F.signum(n) * F.signum(d)
     return F.when(d != 0, sign * q.cast("double") / F.lit(float(unit)))
 

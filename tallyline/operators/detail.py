@@ -64,8 +64,8 @@ def add_kpis(typed: DataFrame) -> DataFrame:
     """
     return typed.withColumns(
         {
-            "abandon_rate_pct": ratio_half_up(F.col("abandoned"), F.col("incoming"), 2, scale=100),
-            "response_rate_pct": ratio_half_up(F.col("answered"), F.col("incoming"), 2, scale=100),
+            "abandon_rate_pct": ratio_half_up(F.col("abandoned"), F.col("incoming"), 2, scale=100, wide=False),
+            "response_rate_pct": ratio_half_up(F.col("answered"), F.col("incoming"), 2, scale=100, wide=False),
             "asa_sec": F.col("answer_speed_sec"),
             "aht_sec": (F.col("talk_duration_sec").cast("long") + F.col("answer_speed_sec")).try_cast("int"),
             "wait_band": wait_band(F.col("waiting_time_sec")),
