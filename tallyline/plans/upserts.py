@@ -4,7 +4,8 @@ Two table maintenance patterns on plain Parquet:
 
 * ``merge_deliveries``: upsert by base file. The table is partitioned by a hash bucket of
   the base file; a merge rewrites only the buckets the incoming deliveries touch, with
-  dynamic partition overwrite. Per base file the delivery with the latest receipt (ties to
+  dynamic partition overwrite. Choose ``buckets`` so that one bucket stays a few GB at the
+  table's expected size. Per base file the delivery with the latest receipt (ties to
   the greater file name) wins, so applying deliveries in any order, any number of times,
   converges to the same content.
 * ``load_new_files``: append-only incremental load. Each load writes its own partition
@@ -20,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tallyline.operators.deliveries import base_file, latest_deliveries
 from tallyline.operators.detail import build_detail
+from tallyline.plans.workspace import scratch_path
 
 # Hash buckets of base files in the upsert table: the unit a merge rewrites.
 DEFAULT_BUCKETS = 64
@@ -63,10 +65,15 @@ def merge_deliveries(spark: SparkSession, raw_batch: DataFrame, target: str, buc
         # file the batch carries are taken from the batch (a rerun replaces, never doubles).
         keep = winners.join(winners_in, "export_file", "left_anti")
         merged = merged.unionByName(current.join(keep, "export_file", "left_semi"))
-    # Materialise in the shared checkpoint folder before overwriting the partitions it reads.
-    merged = merged.checkpoint(eager=True)
+    if current is not None:
+        # The new bucket contents read the buckets they replace: materialise them as a
+        # staging table in the shared checkpoint folder first, which also cuts the lineage.
+        staging = scratch_path(spark, "merge-staging")
+        merged.write.parquet(staging)
+        merged = spark.read.parquet(staging)
     (
-        merged.repartition("bucket")
+        # Rebalance lets AQE split a large bucket over several writers and merge small ones.
+        merged.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
