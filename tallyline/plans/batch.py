@@ -95,3 +95,17 @@ def split_quarantine(spark: SparkSession, raw: DataFrame, clean_path: str, quara
     write_dataset(build_detail(clean_rows(raw)), clean_path)
     write_dataset(quarantined(raw), quarantine_path)
     return manifest(spark, {"clean": clean_path, "quarantine": quarantine_path})
+
+
+def register_views(spark: SparkSession, batch_dir: str, prefix: str = "") -> list[str]:
+    """Register a finished batch run's datasets as temp views for Spark SQL users.
+
+    Views ``<prefix>detail``, ``<prefix>summary`` and ``<prefix>segments`` read the written
+    Parquet datasets, so SQL over them is pruned and pushed down like any Parquet scan.
+    """
+    names = []
+    for name in ("detail", "summary", "segments"):
+        view = f"{prefix}{name}"
+        spark.read.parquet(f"{batch_dir.rstrip('/')}/{name}").createOrReplaceTempView(view)
+        names.append(view)
+    return names

@@ -132,6 +132,11 @@ def segments_by_center(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.segment(_detail(spark, base), ["center"])
 
 
+def segments_by_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Band KPIs for every centre and queue: where in a centre long waits hurt most."""
+    return aggregates.segment(_detail(spark, base), ["center", "queue"])
+
+
 def summary_by_month(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.summary_by_month(_detail(spark, base))
 

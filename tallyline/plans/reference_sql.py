@@ -152,6 +152,8 @@ BAND_SEGMENTS_SQL = f"WITH {SEGMENTS_CTE} SELECT * FROM segments"
 
 SEGMENTS_BY_CENTER_SQL = f"WITH {DETAIL_CTE} SELECT center, {SEGMENT_SELECT} FROM detail GROUP BY center, wait_band"
 
+SEGMENTS_BY_QUEUE_SQL = f"WITH {DETAIL_CTE} SELECT center, queue, {SEGMENT_SELECT} FROM detail GROUP BY center, queue, wait_band"
+
 COUNT_CONSISTENCY_SQL = f"""WITH {DETAIL_CTE}, flagged AS (
   SELECT center, incoming, (incoming IS NOT NULL AND answered IS NOT NULL AND abandoned IS NOT NULL) AS ok,
          CAST(answered AS BIGINT) + abandoned AS handled

@@ -61,3 +61,15 @@ def test_trend_slope_matches_correlation(spark):
     t = reports.trend_line(detail).first()
     sx, sy, r = pairs.agg(F.stddev_pop("waiting_time_sec"), F.stddev_pop("abandoned"), F.corr("waiting_time_sec", "abandoned")).first()
     assert abs(t.slope * sx / sy - r) < 1e-9
+
+
+def test_batch_views_answer_sql(spark, tmp_dir):
+    from tallyline.plans.batch import register_views, run_batch
+
+    raw = read_intervals(spark, data_dir("odd"))
+    run_batch(spark, raw, f"{tmp_dir}/run")
+    register_views(spark, f"{tmp_dir}/run", prefix="kpi_")
+    bands = spark.sql("SELECT sum(intervals) AS n, sum(total_incoming) AS inc FROM kpi_segments").first()
+    summary = spark.sql("SELECT * FROM kpi_summary").first()
+    assert (bands.n, bands.inc) == (summary.intervals, summary.total_incoming)
+    assert spark.sql("SELECT count(*) FROM kpi_detail").first()[0] == raw.count()
