@@ -38,21 +38,25 @@ def _segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The four count cells of every record as ints; unreadable text becomes NULL."""
     raw = read_intervals(spark, base)
     return raw.select(*ORIGIN_COLUMNS, *[to_int(s).alias(d) for s, d in COUNT_COLUMNS.items()])
 
 
 def parse_durations(spark: SparkSession, base: str) -> DataFrame:
+    """The three H:MM:SS cells of every record as whole seconds."""
     raw = read_intervals(spark, base)
     return raw.select(*ORIGIN_COLUMNS, *[hms_to_seconds(s).alias(d) for s, d in DURATION_COLUMNS.items()])
 
 
 def parse_percents(spark: SparkSession, base: str) -> DataFrame:
+    """The two percent cells of every record as doubles in percent units."""
     raw = read_intervals(spark, base)
     return raw.select(*ORIGIN_COLUMNS, *[percent_to_double(s).alias(d) for s, d in PERCENT_COLUMNS.items()])
 
 
 def interval_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Every record typed, with per-row rates, handle time and wait band."""
     return _detail(spark, base)
 
 
@@ -60,17 +64,20 @@ def interval_detail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wait_band_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Every record's wait band taken from the wait-band scale table."""
     banded = band_from_scale(_detail(spark, base), "waiting_time_sec", read_wait_bands(spark, base))
     return banded.select("center", "export_file", "interval_no", "waiting_time_sec", "band_rank", "band_label")
 
 
 def wait_band_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Band of every distinct parsed wait (NULL included) with its row count."""
     waits = _detail(spark, base).groupBy("waiting_time_sec").agg(F.count(F.lit(1)).alias("rows"))
     banded = band_from_scale(waits, "waiting_time_sec", read_wait_bands(spark, base))
     return banded.select("waiting_time_sec", F.col("band_label").alias("wait_band"), "band_rank", "rows")
 
 
 def band_share_by_center(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each centre's records per wait band."""
     return reports.band_share(_detail(spark, base), read_wait_bands(spark, base))
 
 
@@ -78,30 +85,37 @@ def band_share_by_center(spark: SparkSession, base: str) -> DataFrame:
 
 
 def global_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row KPI summary over all records."""
     return _summary(spark, base)
 
 
 def call_volumes(spark: SparkSession, base: str) -> DataFrame:
+    """Record count and incoming, answered and abandoned call totals."""
     return aggregates.call_volumes(_detail(spark, base))
 
 
 def global_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Call-weighted abandonment and response rates."""
     return aggregates.global_rates(_detail(spark, base))
 
 
 def time_means(spark: SparkSession, base: str) -> DataFrame:
+    """Unweighted mean answer speed, handle time and waiting time per record."""
     return aggregates.time_means(_detail(spark, base))
 
 
 def service_level_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Mean reported 20-second service level."""
     return aggregates.service_level_mean(_detail(spark, base))
 
 
 def wait_abandon_corr(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of waiting seconds with the abandoned count."""
     return aggregates.wait_abandon_corr(_detail(spark, base))
 
 
 def assemble_row(spark: SparkSession, base: str) -> DataFrame:
+    """The summary row assembled from five separately computed one-row results."""
     detail = _detail(spark, base)
     return aggregates.assemble_row(
         aggregates.call_volumes(detail),
@@ -113,22 +127,27 @@ def assemble_row(spark: SparkSession, base: str) -> DataFrame:
 
 
 def band_segments(spark: SparkSession, base: str) -> DataFrame:
+    """KPIs per wait band."""
     return _segments(spark, base)
 
 
 def summary_by_center(spark: SparkSession, base: str) -> DataFrame:
+    """The KPI summary per contact centre."""
     return aggregates.summarize(_detail(spark, base), ["center"])
 
 
 def summary_by_queue(spark: SparkSession, base: str) -> DataFrame:
+    """The KPI summary per centre and queue."""
     return aggregates.summarize(_detail(spark, base), ["center", "queue"])
 
 
 def summary_by_export_file(spark: SparkSession, base: str) -> DataFrame:
+    """The KPI summary per export file, as a run over that file alone reports it."""
     return aggregates.summarize(_detail(spark, base), ["export_file", "center"])
 
 
 def segments_by_center(spark: SparkSession, base: str) -> DataFrame:
+    """KPIs per wait band within every centre."""
     return aggregates.segment(_detail(spark, base), ["center"])
 
 
@@ -138,18 +157,22 @@ def segments_by_queue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Volumes, weighted rates and mean wait per month of file receipt."""
     return aggregates.summary_by_month(_detail(spark, base))
 
 
 def summary_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Volumes and abandonment at queue, centre and overall level in one result."""
     return aggregates.summary_rollup(_detail(spark, base))
 
 
 def count_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Per centre, records whose answered plus abandoned calls differ from incoming."""
     return aggregates.count_consistency(_detail(spark, base))
 
 
 def under_two_min_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Mean abandonment of records waiting two minutes or less, beside the last band's rate."""
     detail = _detail(spark, base)
     last = reports.last_band(aggregates.segment(detail)).select(
         F.col("wait_band").alias("last_band"), F.col("abandon_rate_avg").alias("last_band_rate")
@@ -158,10 +181,12 @@ def under_two_min_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wait_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of waiting time per centre."""
     return reports.wait_quantiles(_detail(spark, base))
 
 
 def queues_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, distinct queues and distinct export files per centre."""
     return deliveries.distinct_counts(read_intervals(spark, base))
 
 
@@ -169,75 +194,93 @@ def queues_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, base: str) -> DataFrame:
+    """The five headline KPI cards as display text."""
     return reports.kpi_cards(_summary(spark, base))
 
 
 def header_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Record count and incoming calls, as numbers and display text."""
     return reports.header_totals(_summary(spark, base))
 
 
 def outcome_share(spark: SparkSession, base: str) -> DataFrame:
+    """Answered against abandoned share of handled calls."""
     return reports.outcome_share(_summary(spark, base))
 
 
 def band_severity(spark: SparkSession, base: str) -> DataFrame:
+    """Colour class of every band's mean abandonment rate."""
     return reports.band_severity(_segments(spark, base))
 
 
 def band_table(spark: SparkSession, base: str) -> DataFrame:
+    """The per-band display table, ordered by the wait-band scale."""
     return reports.band_table(_segments(spark, base), read_wait_bands(spark, base))
 
 
 def band_order(spark: SparkSession, base: str) -> DataFrame:
+    """Band KPI rows with their position in the scale order, unknown labels last."""
     return reports.band_order(_segments(spark, base), read_wait_bands(spark, base))
 
 
 def last_band(spark: SparkSession, base: str) -> DataFrame:
+    """The last wait band present in scale order, with its mean abandonment."""
     return reports.last_band(_segments(spark, base))
 
 
 def key_finding(spark: SparkSession, base: str) -> DataFrame:
+    """Last band's abandonment beside the overall wait-abandonment correlation."""
     detail = _detail(spark, base)
     return reports.key_finding(aggregates.segment(detail), aggregates.summarize(detail))
 
 
 def trend_line(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares line of abandoned calls on waiting seconds, with its x range."""
     return reports.trend_line(_detail(spark, base))
 
 
 def trend_points(spark: SparkSession, base: str) -> DataFrame:
+    """Start and end point of the trend line."""
     return reports.trend_points(reports.trend_line(_detail(spark, base)))
 
 
 def trend_by_center(spark: SparkSession, base: str) -> DataFrame:
+    """The trend line fitted separately for every centre."""
     return reports.trend_by(_detail(spark, base), "center")
 
 
 def wait_abandon_points(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (wait, abandoned) scatter points with their multiplicity."""
     return reports.wait_abandon_points(_detail(spark, base))
 
 
 def wait_abandon_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible 1% sample of (wait, abandoned) scatter points."""
     return reports.wait_abandon_sample(_detail(spark, base))
 
 
 def top_abandoned(spark: SparkSession, base: str) -> DataFrame:
+    """The ten records with most abandoned calls."""
     return reports.top_abandoned(_detail(spark, base))
 
 
 def top_abandoned_by_center(spark: SparkSession, base: str) -> DataFrame:
+    """The ten records with most abandoned calls within every centre."""
     return reports.top_abandoned_by(_detail(spark, base), "center")
 
 
 def top_abandoned_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Answered and abandoned parts of the top ten, for a stacked bar."""
     return reports.top_abandoned_parts(reports.top_abandoned(_detail(spark, base)))
 
 
 def volume_series(spark: SparkSession, base: str) -> DataFrame:
+    """Answered and abandoned calls per record as a long series."""
     return reports.volume_series(_detail(spark, base))
 
 
 def volume_stacked(spark: SparkSession, base: str) -> DataFrame:
+    """Stacked-area bounds per record: answered, and answered plus abandoned."""
     return reports.volume_stacked(_detail(spark, base))
 
 
@@ -245,16 +288,19 @@ def volume_stacked(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unparsable_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Per raw column: empty, unreadable and good cell counts."""
     return quality.unparsable_cells(read_intervals(spark, base))
 
 
 def interval_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Write clean typed rows and quarantined rows; return the quarantine with bad column names."""
     out = scratch_path(spark, "quarantine-run")
     batch.split_quarantine(spark, read_intervals(spark, base), f"{out}/clean", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def distinct_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """One row per distinct raw record with its number of copies."""
     return quality.distinct_intervals(read_intervals(spark, base))
 
 
@@ -262,6 +308,7 @@ def distinct_intervals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
+    """Export files delivered more than once, with first and last receipt."""
     return deliveries.redelivered_files(read_intervals(spark, base))
 
 
@@ -311,16 +358,19 @@ def incremental_detail_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def interval_kpi_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Run the batch job (detail, summary, segments) and return its manifest."""
     return batch.run_batch(spark, read_intervals(spark, base), scratch_path(spark, "kpi-batch"))
 
 
 def batch_run_outputs(spark: SparkSession, base: str) -> DataFrame:
+    """Run the batch job and return the band segments read back from storage."""
     out = scratch_path(spark, "kpi-batch")
     batch.run_batch(spark, read_intervals(spark, base), out)
     return spark.read.parquet(f"{out}/segments")
 
 
 def report_datasets(spark: SparkSession, base: str) -> DataFrame:
+    """Run the batch job, write every report dataset from it, return their manifest."""
     out = scratch_path(spark, "report")
     batch.run_batch(spark, read_intervals(spark, base), f"{out}/batch")
     return batch.write_reports(spark, f"{out}/batch", read_wait_bands(spark, base), f"{out}/report")
@@ -336,19 +386,23 @@ def _export_folder(spark: SparkSession, base: str) -> str:
 
 
 def csv_header_check(spark: SparkSession, base: str) -> DataFrame:
+    """Missing and extra header names of every export file, and whether it is accepted."""
     return csv.header_check(csv.read_export_files(spark, _export_folder(spark, base)))
 
 
 def csv_interval_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Data lines of accepted export files, fields bound by header name, malformed ones flagged."""
     files = csv.read_export_files(spark, _export_folder(spark, base))
     return csv.ingest(files)
 
 
 def csv_bad_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Export file lines whose field count differs from their header's."""
     return csv.bad_lines(csv.read_export_files(spark, _export_folder(spark, base)))
 
 
 def csv_kpi_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The batch job over the lines ingested from export files."""
     exports = read_exports(spark, base)
     files = csv.read_export_files(spark, _export_folder(spark, base))
     raw = csv.as_raw_intervals(csv.ingest(files), exports)
@@ -356,6 +410,7 @@ def csv_kpi_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def interval_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Records written as header CSV files and read back by header name."""
     folder = scratch_path(spark, "interval-csv")
     csv.write_interval_csv(read_intervals(spark, base), folder)
     return csv.read_interval_csv(spark, folder)
@@ -374,22 +429,27 @@ def _run_stream(spark: SparkSession, base: str, start) -> str:
 
 
 def interval_detail_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Typed detail appended by a restartable stream over the records."""
     return spark.read.parquet(_run_stream(spark, base, streams.detail_stream))
 
 
 def global_summary_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The KPI summary kept in streaming state over the records."""
     return spark.read.parquet(_run_stream(spark, base, streams.summary_stream))
 
 
 def band_segments_stream(spark: SparkSession, base: str) -> DataFrame:
+    """KPIs per wait band kept in streaming state over the records."""
     return spark.read.parquet(_run_stream(spark, base, streams.segments_stream))
 
 
 def latest_delivery_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Records upserted per micro-batch so each base file keeps only its latest delivery."""
     return spark.read.parquet(_run_stream(spark, base, streams.latest_delivery_stream)).select(*DETAIL_WITH_BASE)
 
 
 def csv_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Export files dropped into a folder, typed by a restartable stream."""
     folder = _export_folder(spark, base)
     out = scratch_path(spark, "csv-stream")
     query = streams.csv_detail_stream(csv.stream_export_files(spark, folder), f"{out}/table", f"{out}/checkpoint")

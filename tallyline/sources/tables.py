@@ -22,6 +22,7 @@ ORIGIN_COLUMNS = ("center", "queue", "export_file", "received_at")
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` inside a folder of ``<name>.parquet`` datasets."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -36,10 +37,12 @@ def read_intervals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_wait_bands(spark: SparkSession, base: str) -> DataFrame:
+    """The wait-band scale: rank, label and inclusive upper bound (NULL for the open band)."""
     return read_table(spark, base, "wait_bands")
 
 
 def read_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Export files as delivered: name, centre, receipt time and the whole CSV text."""
     return read_table(spark, base, "csv_exports")
 
 
