@@ -239,6 +239,17 @@ def summary_by_month(detail: DataFrame) -> DataFrame:
     )
 
 
+def band_month_service(detail: DataFrame) -> DataFrame:
+    """Mean service level and mean row abandonment per calendar month of receipt and wait band.
+
+    Shows whether long-wait bands cluster in particular months and how the service level of
+    each band moves over time. The same band parts as ``segment``, keyed by month as well.
+    """
+    month = F.trunc(F.to_date("received_at"), "month")
+    banded = finish_segments(detail.groupBy(month.alias("month"), "wait_band").agg(*segment_parts()), ["month"])
+    return banded.select("month", "wait_band", "band_rank", "intervals", "service_level_avg", "abandon_rate_avg")
+
+
 def summary_rollup(detail: DataFrame) -> DataFrame:
     """Volumes and abandonment per (centre, queue), per centre and overall, in one pass.
 

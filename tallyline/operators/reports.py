@@ -7,6 +7,8 @@ one-row summary rather than with a global window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -261,12 +263,18 @@ def key_finding(segments: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def band_share(detail: DataFrame, scale: DataFrame, key: str = "center") -> DataFrame:
-    """Share of each ``key``'s rows per wait band; the window runs on aggregated rows only."""
-    counts = detail.groupBy(key, "wait_band").agg(F.count(F.lit(1)).alias("intervals"))
-    total = F.sum("intervals").over(Window.partitionBy(key))
+def band_share(detail: DataFrame, scale: DataFrame, key: str | Sequence[str] = "center") -> DataFrame:
+    """Share of each ``key``'s rows per wait band; the window runs on aggregated rows only.
+
+    ``key`` is one column or several (such as centre and queue). The count is partially
+    aggregated before its shuffle; the window's own exchange then moves only the counted
+    rows (one per key and band), so a hot key adds five rows to it, not its records.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = detail.groupBy(*keys, "wait_band").agg(F.count(F.lit(1)).alias("intervals"))
+    total = F.sum("intervals").over(Window.partitionBy(*keys))
     shared = counts.withColumn("share_pct", ratio_half_up(F.col("intervals"), total, 2, scale=100))
-    return rank_lookup(shared, "wait_band", scale).select(key, "wait_band", "band_rank", "intervals", "share_pct")
+    return rank_lookup(shared, "wait_band", scale).select(*keys, "wait_band", "band_rank", "intervals", "share_pct")
 
 
 # Allowed distance between a reported quantile's rank and the requested one.

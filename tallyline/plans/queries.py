@@ -81,6 +81,11 @@ def band_share_by_center(spark: SparkSession, base: str) -> DataFrame:
     return reports.band_share(_detail(spark, base), read_wait_bands(spark, base))
 
 
+def band_share_by_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each queue's records per wait band: which queues of a centre wait longest."""
+    return reports.band_share(_detail(spark, base), read_wait_bands(spark, base), ["center", "queue"])
+
+
 # ---- summary and its parts -------------------------------------------------------------------
 
 
@@ -161,6 +166,11 @@ def summary_by_month(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.summary_by_month(_detail(spark, base))
 
 
+def service_level_by_band_month(spark: SparkSession, base: str) -> DataFrame:
+    """Mean service level and row abandonment per receipt month and wait band."""
+    return aggregates.band_month_service(_detail(spark, base))
+
+
 def summary_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Volumes and abandonment at queue, centre and overall level in one result."""
     return aggregates.summary_rollup(_detail(spark, base))

@@ -180,6 +180,18 @@ SELECT center, wait_band, {_band_rank('wait_band')} AS band_rank, intervals,
        {_ratio('intervals', 'sum(intervals) OVER (PARTITION BY center)', 2, 100)} AS share_pct
 FROM c"""
 
+BAND_SHARE_BY_QUEUE_SQL = f"""WITH {DETAIL_CTE}, c AS (
+  SELECT center, queue, wait_band, count(*) AS intervals FROM detail GROUP BY center, queue, wait_band)
+SELECT center, queue, wait_band, {_band_rank('wait_band')} AS band_rank, intervals,
+       {_ratio('intervals', 'sum(intervals) OVER (PARTITION BY center, queue)', 2, 100)} AS share_pct
+FROM c"""
+
+SERVICE_LEVEL_BY_BAND_MONTH_SQL = f"""WITH {DETAIL_CTE}
+SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, wait_band, {_band_rank('wait_band')} AS band_rank,
+       count(*) AS intervals, {_round('avg(service_level_pct)', 1)} AS service_level_avg,
+       {_cents_mean('sum(CAST(abandon_rate_pct AS DECIMAL(20,2)))', 'count(abandon_rate_pct)', 2)} AS abandon_rate_avg
+FROM detail GROUP BY 1, 2"""
+
 SUMMARY_BY_MONTH_SQL = f"""WITH {DETAIL_CTE}
 SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, {VOLUMES},
        {_ratio('sum(abandoned)', 'sum(incoming)', 2, 100)} AS abandon_rate,

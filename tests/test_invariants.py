@@ -88,3 +88,22 @@ def test_batch_rerun_replaces_output(spark, tmp_dir):
         assert len(glob.glob(f"{tmp_dir}/run/{small}/part-*.parquet")) == 1
     seg = spark.read.parquet(f"{tmp_dir}/run/segments")
     assert not diff_rows([tuple(r) for r in seg.collect()], [tuple(r) for r in aggregates.segment(build_detail(raw)).collect()])
+
+
+def test_queue_band_shares_fold_into_centre_shares(spark):
+    detail = _detail(spark)
+    scale = read_wait_bands(spark, data_dir("odd"))
+    by_queue = reports.band_share(detail, scale, ["center", "queue"])
+    folded = by_queue.groupBy("center", "wait_band").agg(F.sum("intervals").alias("intervals"))
+    by_center = reports.band_share(detail, scale, "center").select("center", "wait_band", "intervals")
+    assert not diff_rows([tuple(r) for r in folded.collect()], [tuple(r) for r in by_center.collect()])
+    for r in by_queue.groupBy("center", "queue").agg(F.sum("share_pct").alias("s")).collect():
+        # Five shares each rounded to 0.01 stay within 0.025 of 100.
+        assert abs(r.s - 100.0) <= 0.025 + 1e-9
+
+
+def test_month_band_intervals_add_up_to_bands(spark):
+    detail = _detail(spark)
+    months = aggregates.band_month_service(detail).groupBy("wait_band").agg(F.sum("intervals").alias("n"))
+    bands = aggregates.segment(detail).select("wait_band", F.col("intervals").alias("n"))
+    assert not diff_rows([tuple(r) for r in months.collect()], [tuple(r) for r in bands.collect()])
