@@ -250,6 +250,31 @@ def band_month_service(detail: DataFrame) -> DataFrame:
     return banded.select("month", "wait_band", "band_rank", "intervals", "service_level_avg", "abandon_rate_avg")
 
 
+def abandon_trend_by_month(detail: DataFrame, key: str = "center") -> DataFrame:
+    """Least-squares trend of the monthly call-weighted abandonment rate per ``key``.
+
+    First the calls are summed per ``key`` and calendar month of receipt (partial
+    aggregation, so a hot centre sends one row per month and map task); then a line is
+    fitted through that centre's monthly rates against the month number. The slope is the
+    change of the abandonment rate in percentage points per month: positive means the
+    centre is getting worse. Months without incoming calls have no rate and are left out.
+    """
+    month = F.trunc(F.to_date("received_at"), "month")
+    monthly = detail.groupBy(key, month.alias("month")).agg(
+        F.sum("abandoned").alias("_abandoned"), F.sum("incoming").alias("_incoming")
+    )
+    rate = F.try_divide(F.col("_abandoned").cast("double") * 100.0, F.col("_incoming").cast("double"))
+    ordinal = (F.year("month") * 12 + F.month("month")).cast("double")
+    points = monthly.select(key, "month", rate.alias("rate"), ordinal.alias("t"))
+    fitted = points.groupBy(key).agg(
+        F.count("rate").alias("months"),
+        F.min(F.when(F.col("rate").isNotNull(), F.col("month"))).alias("first_month"),
+        F.max(F.when(F.col("rate").isNotNull(), F.col("month"))).alias("last_month"),
+        F.regr_slope("rate", "t").alias("_slope"),
+    )
+    return fitted.select(key, "months", "first_month", "last_month", round_to(F.col("_slope"), 4).alias("slope_pct_per_month"))
+
+
 def summary_rollup(detail: DataFrame) -> DataFrame:
     """Volumes and abandonment per (centre, queue), per centre and overall, in one pass.
 

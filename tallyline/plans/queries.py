@@ -171,6 +171,11 @@ def service_level_by_band_month(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.band_month_service(_detail(spark, base))
 
 
+def abandon_trend_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Per centre, the trend of the monthly abandonment rate in points per month."""
+    return aggregates.abandon_trend_by_month(_detail(spark, base))
+
+
 def summary_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Volumes and abandonment at queue, centre and overall level in one result."""
     return aggregates.summary_rollup(_detail(spark, base))

@@ -192,6 +192,20 @@ SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, wait_band, {_ban
        {_cents_mean('sum(CAST(abandon_rate_pct AS DECIMAL(20,2)))', 'count(abandon_rate_pct)', 2)} AS abandon_rate_avg
 FROM detail GROUP BY 1, 2"""
 
+ABANDON_TREND_BY_MONTH_SQL = f"""WITH {DETAIL_CTE}, monthly AS (
+  SELECT center, CAST(date_trunc('month', received_at) AS DATE) AS month,
+         sum(abandoned) AS a, sum(incoming) AS i
+  FROM detail GROUP BY 1, 2),
+points AS (
+  SELECT center, month, CASE WHEN i <> 0 THEN CAST(a AS DOUBLE) * 100.0 / CAST(i AS DOUBLE) END AS rate,
+         CAST(year(month) * 12 + month(month) AS DOUBLE) AS t
+  FROM monthly)
+SELECT center, count(rate) AS months,
+       min(CASE WHEN rate IS NOT NULL THEN month END) AS first_month,
+       max(CASE WHEN rate IS NOT NULL THEN month END) AS last_month,
+       {_round('regr_slope(rate, t)', 4)} AS slope_pct_per_month
+FROM points GROUP BY center"""
+
 SUMMARY_BY_MONTH_SQL = f"""WITH {DETAIL_CTE}
 SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, {VOLUMES},
        {_ratio('sum(abandoned)', 'sum(incoming)', 2, 100)} AS abandon_rate,
