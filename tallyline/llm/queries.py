@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.llm import exact_dedup, secret_scan
+from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, packing, secret_scan
 from tallyline.sources.tables import read_table
 
 
@@ -16,3 +17,33 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def secrets(spark: SparkSession, base: str) -> DataFrame:
     """The secrets in every document, as counts and spans."""
     return secret_scan.secret_report(read_table(spark, base, "documents"))
+
+
+def token_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts of all documents, and digests of their ids and of the text decoded from these."""
+    encode, decode = bpe_automaton.codec(spark)
+    return (
+        read_table(spark, base, "documents")
+        .select("doc_id", encode("text").alias("ids"))
+        .select(
+            "doc_id",
+            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("ids", 256).alias("ids_sha256"),
+            F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        )
+    )
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The long lines that repeat earlier ones anywhere in the corpus, with their offsets."""
+    return line_dedup.repeated_passages(read_table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The training sequence and position of every piece of every document."""
+    return packing.pack_documents(read_table(spark, base, "documents"))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return licence_scan.licence_notices(read_table(spark, base, "documents"))
