@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, packing, secret_scan
+from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, order_minhash, packing, secret_scan
 from tallyline.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """The licence notices in all documents."""
     return licence_scan.licence_notices(read_table(spark, base, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited form of each, with their likeness."""
+    return order_minhash.edit_fingerprints(read_table(spark, base, "documents"))
