@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, order_minhash, packing, secret_scan
+from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, near_dedup, order_minhash, packing, secret_scan, toxicity
 from tallyline.sources.tables import read_table
 
 
@@ -52,3 +52,24 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprints of all documents and of an edited form of each, with their likeness."""
     return order_minhash.edit_fingerprints(read_table(spark, base, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which one of it stays."""
+    return near_dedup.near_duplicates(read_table(spark, base, "documents"))
+
+
+def held_out() -> Column:
+    """Whether a document belongs to the quarter whose labels only serve to measure scores."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The labels to learn toxicity from."""
+    return read_table(spark, base, "labels").filter(~held_out()).select("doc_id", "toxic")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out."""
+    scores = toxicity.toxicity_scores(read_table(spark, base, "documents"), toxicity_labels(spark, base))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
