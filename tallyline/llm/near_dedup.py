@@ -78,31 +78,41 @@ def paths(signatures: np.ndarray) -> np.ndarray:
     return np.stack(out, 2).view(np.int64)
 
 
-def likely_pairs(nodes: np.ndarray, groups: np.ndarray, signatures: np.ndarray, best: bool) -> list[tuple]:
-    """Pairs (a, b) of a small node that are likely to be alike and not in one group yet.
-
-    With ``best``, one row for each member that has such a partner: itself and the most similar smaller one, or
-    None if all of them are larger.
-    """
+def likely(groups: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Equal places of all pairs of a small node; 0 where they are too few or the two are in one group."""
     equal = np.stack([np.count_nonzero(signatures == row, axis=1) for row in signatures])
     equal[(equal < LIKELY) | (groups == groups[:, None])] = 0
-    if not best:
-        return [(int(nodes[i]), int(nodes[j]), 0) for i, j in zip(*np.nonzero(equal), strict=True) if nodes[j] < nodes[i]]
+    return equal
+
+
+def best_partners(nodes: np.ndarray, signatures: np.ndarray) -> list[dict]:
+    """Each member ``a`` with a likely partner, and the most similar smaller one ``b`` (None if all are larger)."""
+    equal = likely(nodes, signatures)
     smaller = np.where(nodes < nodes[:, None], equal, 0)
     partners = zip(nodes, smaller.argmax(1), smaller.max(1), equal.max(1), strict=True)
-    return [(int(a), int(nodes[j]) if score else None, int(score)) for a, j, score, near in partners if near]
+    return [{"a": int(a), "b": int(nodes[j]) if score else None, "score": int(score)} for a, j, score, near in partners if near]
+
+
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= SIMILARITY * (len(x) + len(y) - both)
+
+
+def new_links(nodes: np.ndarray, groups: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]) -> list[dict]:
+    """Confirmed links that join different groups of a small node, as few as that takes."""
+    equal, groups, links = likely(groups, signatures), groups.copy(), []
+    for i, j in zip(*np.nonzero(np.triu(equal)), strict=True):
+        if groups[i] != groups[j] and similar(sets[i], sets[j]):
+            links.append({"a": int(nodes[i]), "b": int(nodes[j])})
+            groups[groups == groups[i]] = groups[j]
+    return links
 
 
 @arrow_udf(BooleanType())
 def alike(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether two sets of shingles reach the similarity."""
-
-    def check(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= SIMILARITY * (len(x) + len(y) - both)
-
-    return pa.array((check(x.as_py(), y.as_py()) for x, y in zip(a, b, strict=True)), pa.bool_())
+    pairs = zip(a, b, strict=True)
+    return pa.array((similar(*(np.frombuffer(s.as_py(), np.uint64) for s in pair)) for pair in pairs), pa.bool_())
 
 
 @arrow_udf(BinaryType())
@@ -144,6 +154,39 @@ def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out.distinct().checkpoint(), large.select("bucket", "first", "node")
 
 
+def across(large: DataFrame) -> DataFrame:
+    """Blocks in which members outside the component of a large node's first member meet all of its members.
+
+    Both sides are cut into parts of half a small node, and each part of one meets each part of the other.
+    """
+    main = large.filter("node = first").select("bucket", F.col("component").alias("main"))
+    sides = large.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    parts = sides.groupBy("bucket").agg(
+        F.ceil(F.count("*") / (SMALL // 2)).alias("parts"), F.ceil(F.count_if("outside") / (SMALL // 2)).alias("outer_parts")
+    )
+    sides = sides.join(parts.filter("outer_parts > 0"), "bucket")
+    part = lambda count: F.pmod(F.xxhash64("node", "bucket"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    inner = sides.select("bucket", "node", part("parts").alias("i"), every("outer_parts").alias("j"))
+    outer = sides.filter("outside").select("bucket", "node", every("parts").alias("i"), part("outer_parts").alias("j"))
+    # Blocks dealt by hash have numbers from 0 on, these have negative ones.
+    return inner.union(outer).select("bucket", (-1 - F.xxhash64("i", "j").bitwiseAND(F.lit(2**62 - 1))).alias("block"), "node").distinct()
+
+
+def columns(members: pa.Array) -> list:
+    """Ids, then signatures and sets of shingles if there are any, of the members of a block."""
+    out = []
+    for i, field in enumerate(members.type):
+        values = members.field(i)
+        if field.name == "signature":
+            out.append(np.frombuffer(b"".join(values.to_pylist()), np.uint32).reshape(-1, PLACES))
+        elif field.name == "set":
+            out.append([np.frombuffer(s, np.uint64) for s in values.to_pylist()])
+        else:
+            out.append(np.array(values))
+    return out
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -169,44 +212,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = sketches.filter("n > 0").groupBy("digest").agg(F.min("key").alias("node"), F.max("signature").alias("signature")).checkpoint()
     blocks, large = small_nodes(classes)
 
-    def candidates(groups: DataFrame | None) -> DataFrame:
-        """Likely pairs within blocks; given groups (``node, component``), all pairs between different ones."""
-        rows, best = blocks.withColumn("component", F.col("node")), groups is None
-        if groups is not None:
-            rows = blocks.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed_blocks = rows.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            rows = rows.join(mixed_blocks.filter("low < high").drop("low", "high"), ["bucket", "block"])
-
-        @arrow_udf("array<struct<a:long,b:long,score:int>>")
-        def compare(members: pa.Array) -> pa.Array:
-            out = []
-            for block in members:
-                columns = block.values
-                signatures = np.frombuffer(b"".join(columns.field("signature").to_pylist()), np.uint32).reshape(-1, PLACES)
-                found = likely_pairs(np.array(columns.field("node")), np.array(columns.field("component")), signatures, best)
-                out.append([dict(zip(("a", "b", "score"), pair, strict=True)) for pair in found])
-            return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64()), ("score", pa.int32())])))
-
-        members = F.collect_list(F.struct("node", "component", "signature")).alias("members")
-        return rows.join(classes.drop("digest"), "node").groupBy("bucket", "block").agg(members).select(F.inline(compare("members")))
-
-    best = candidates(None).groupBy("a").agg(F.max(F.struct("score", (-F.col("b")).alias("b"))).alias("best")).checkpoint()
+    @arrow_udf("array<struct<a:long,b:long,score:int>>")
+    def partners(members: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64()), ("score", pa.int32())]))
+        return pa.array((best_partners(*columns(block.values)) for block in members), kind)
+
+    @arrow_udf("array<struct<a:long,b:long>>")
+    def links(members: pa.Array) -> pa.Array:
+        return pa.array((new_links(*columns(block.values)) for block in members), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    def compared(rows: DataFrame, fields: list[str], compare) -> DataFrame:
+        members = F.collect_list(F.struct(*fields)).alias("members")
+        return rows.groupBy("bucket", "block").agg(members).select(F.inline(compare("members")))
+
+    signatures = classes.select("node", "signature")
+    best = compared(blocks.join(signatures, "node"), ["node", "signature"], partners)
+    best = best.groupBy("a").agg(F.max(F.struct("score", (-F.col("b")).alias("b"))).alias("best")).checkpoint()
     wanted = best.select(F.col("a").alias("key")).union(large.select("node")).distinct()
-    sets = keyed.join(wanted, "key").select("key", shingle_sets("text").alias("set")).checkpoint()
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("key").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-        return pairs.join(a, "a").join(b, "b").filter(alike("set_a", "set_b")).select("a", "b")
-
-    links = confirmed(best.select("a", (-F.col("best.b")).alias("b")).filter("b is not null")).checkpoint()
-    groups = connected(links)
-    # What is not in the component of a large node's first member is compared with all members.
-    named = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    firsts = named.filter("node = first").select("bucket", F.col("component").alias("main"))
-    outside = named.join(firsts, "bucket").filter("component <> main").select("bucket", F.col("node").alias("a"), F.col("component").alias("own"))
-    far = outside.join(named, "bucket").filter("own <> component").select("a", F.col("node").alias("b"))
-    more = confirmed(candidates(groups).select("a", "b").union(far).distinct())
-    groups = connected(links.union(more))
+    sets = keyed.join(wanted, "key").select(F.col("key").alias("node"), shingle_sets("text").alias("set")).checkpoint()
+    a, b = (sets.select(F.col("node").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
+    pairs = best.select("a", (-F.col("best.b")).alias("b")).filter("b is not null")
+    first_links = pairs.join(a, "a").join(b, "b").filter(alike("set_a", "set_b")).select("a", "b").checkpoint()
+
+    # Where a block still holds several components, all of its likely pairs between them are confirmed.
+    groups = connected(first_links)
+    named = lambda rows: rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rows = named(blocks.union(across(named(large))).select("bucket", "block", "node"))
+    several = rows.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rows = rows.join(several.drop("low", "high"), ["bucket", "block"]).join(signatures, "node").join(sets, "node")
+    groups = connected(first_links.union(compared(rows, ["node", "component", "signature", "set"], links)))
     return (
         sketches.join(classes.select("digest", "node"), "digest", "left")
         .join(groups, "node", "left")
