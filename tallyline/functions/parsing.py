@@ -41,9 +41,8 @@ def hms_to_seconds(c: Column | str) -> Column:
     third are ignored, minutes or seconds above 59 accepted). Fewer than three parts, an
     unreadable part, or a total outside 32-bit int gives NULL.
 
-    One anchored regex validates all three parts at once; the validated parts are then
-    read numerically (a double read of a validated count is exact in the 32-bit range and
-    truncates the fraction on the cast to long).
+    One anchored regex validates all three parts at once; of a validated part, the text
+    before the '.' is the count.
     """
     # Validation nulls the input, so the split and casts below stay unconditional and
     # Spark evaluates the shared split once per cell.
@@ -51,7 +50,7 @@ def hms_to_seconds(c: Column | str) -> Column:
     parts = F.split(valid, ":")
 
     def part(i: int) -> Column:
-        return F.get(parts, F.lit(i)).try_cast("double").try_cast("int").cast("long")
+        return F.substring_index(F.get(parts, F.lit(i)), ".", 1).try_cast("int").cast("long")
 
     return (part(0) * 3600 + part(1) * 60 + part(2)).try_cast("int")
 

@@ -64,7 +64,15 @@ def time_parts() -> list[Column]:
 
 
 def service_level_parts() -> list[Column]:
-    return [F.avg("service_level_pct").alias("_sl_avg")]
+    """The plain mean, and the exact sum of the cells in billionths as far as they fit."""
+    level = F.col("service_level_pct")
+    exact = F.when(F.abs(level) < 1e6, F.round(level * 1e9)).cast("long")
+    return [
+        F.avg(level).alias("_sl_avg"),
+        F.sum(exact.cast("decimal(20,0)")).alias("_sl_sum"),
+        F.count(exact).alias("_sl_exact"),
+        F.count(level).alias("_sl_n"),
+    ]
 
 
 def correlation_parts(x: str = "waiting_time_sec", y: str = "abandoned") -> list[Column]:
@@ -75,6 +83,8 @@ def correlation_parts(x: str = "waiting_time_sec", y: str = "abandoned") -> list
         F.covar_pop(x, y).alias("_cov"),
         F.stddev_pop(xs).alias("_sx"),
         F.stddev_pop(ys).alias("_sy"),
+        # Merged moments of equal values can be a little above zero; the range tells for certain.
+        ((F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))).alias("_varies"),
     ]
 
 
@@ -101,12 +111,15 @@ def time_columns() -> list[Column]:
 
 
 def service_level_column() -> Column:
-    return round_to(F.col("_sl_avg"), 1).alias("service_level_avg")
+    """Rounded once: from the exact sum, or from the plain mean if a cell is too large for it."""
+    exact = ratio_half_up(F.col("_sl_sum"), F.col("_sl_n").cast("decimal(20,0)") * F.lit(10**9), 1)
+    return F.when(F.col("_sl_exact") == F.col("_sl_n"), exact).otherwise(F.round("_sl_avg", 1)).alias("service_level_avg")
 
 
 def correlation_column() -> Column:
     """Pearson r = cov / (sx * sy), NULL for fewer than two pairs or zero variance (never aborts)."""
-    return round_to(F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")), 3).alias("wait_abandon_corr")
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    return round_to(F.when(F.col("_varies"), r), 3).alias("wait_abandon_corr")
 
 
 def finish_summary(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -130,6 +143,12 @@ def _aggregate(detail: DataFrame, keys: Sequence[str], parts: list[Column]) -> D
 # ---- public operators ----------------------------------------------------------------------
 
 
+def summarize_files(detail: DataFrame) -> DataFrame:
+    """The KPI summary per export file, with the centre that most of its rows name (of equals the first by name)."""
+    parts = detail.groupBy("export_file").agg(F.mode("center", True).alias("center"), *summary_parts())
+    return finish_summary(parts, ["export_file", "center"])
+
+
 def summarize(detail: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The eleven-column KPI summary, globally (one row, also on empty input) or per ``keys``.
 
@@ -184,7 +203,7 @@ def segment_parts() -> list[Column]:
         F.count(cents).alias("_rate_n"),
         *_sum_count("asa_sec", "asa"),
         *_sum_count("aht_sec", "aht"),
-        F.avg("service_level_pct").alias("_sl_avg"),
+        *service_level_parts(),
         F.sum("incoming").alias("total_incoming"),
         F.sum("abandoned").alias("total_abandoned"),
     ]

@@ -42,19 +42,6 @@ def severity(rate: Column) -> Column:
     return expr.otherwise(SEVERITY_OTHERWISE)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is a scalar action on a small dimension table; beyond the bound the join
-    falls back to whatever shuffle plan Catalyst and AQE choose.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-# Largest wait-band scale broadcast to the tasks; a scale is a handful of rows by nature.
-MAX_SCALE_ROWS = 1000
-
-
 def scale_ranges(scale: DataFrame) -> DataFrame:
     """Each scale row with the exclusive lower bound of the waits it receives.
 
@@ -85,10 +72,10 @@ def band_from_scale(df: DataFrame, wait_col: str, scale: DataFrame) -> DataFrame
 
     The band is the scale row of smallest rank whose inclusive ``upper_sec`` is at least the
     wait; a NULL ``upper_sec`` is unbounded, and a NULL wait takes the unbounded row.
-    Implemented as a left range join against the size-checked, broadcast scale: every input
+    Implemented as a left range join against the few rows of the scale: every input
     row keeps its place (no shuffle of the large side) and matches at most one band.
     """
-    ranges = checked_broadcast(scale_ranges(scale), MAX_SCALE_ROWS).select(
+    ranges = scale_ranges(scale).select(
         F.col("band_rank").alias("_rank"),
         F.col("band_label").alias("_label"),
         F.col("upper_sec").alias("_upper"),
@@ -113,4 +100,4 @@ def band_from_scale(df: DataFrame, wait_col: str, scale: DataFrame) -> DataFrame
 def rank_lookup(df: DataFrame, label_col: str, scale: DataFrame, out: str = "band_rank") -> DataFrame:
     """Rank of a label taken from the scale table by exact label match; NULL if unknown."""
     ranks = scale.select(F.col("band_label").alias("_label"), F.col("band_rank").cast("int").alias(out))
-    return df.join(checked_broadcast(ranks, MAX_SCALE_ROWS), F.col(label_col) == F.col("_label"), "left").drop("_label")
+    return df.join(ranks, F.col(label_col) == F.col("_label"), "left").drop("_label")

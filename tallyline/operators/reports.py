@@ -45,9 +45,11 @@ KPI_CARDS = (
 
 def trend_parts(x: str = "waiting_time_sec", y: str = "abandoned") -> list[Column]:
     pair = F.col(x).isNotNull() & F.col(y).isNotNull()
+    several = F.min(F.when(pair, F.col(x))) < F.max(F.when(pair, F.col(x)))
     return [
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
+        # With a single x, rounding in merged moments would make up a slope.
+        F.when(several, F.regr_slope(y, x)).alias("slope"),
+        F.when(several, F.regr_intercept(y, x)).alias("intercept"),
         F.min(F.when(pair, F.col(x))).alias("x_min"),
         F.max(F.when(pair, F.col(x))).alias("x_max"),
         F.count_if(pair).alias("pairs"),
@@ -87,11 +89,15 @@ def wait_abandon_points(detail: DataFrame) -> DataFrame:
 
 
 def wait_abandon_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of complete (wait, abandoned) pairs; reproducible for a fixed seed."""
+    """Sample of complete (wait, abandoned) pairs, chosen by a hash of the record and the seed.
+
+    It does not depend on how the table is split; identical records are in it together.
+    """
+    chosen = F.pmod(F.xxhash64(F.lit(seed), *detail.columns), F.lit(1_000_000)) < fraction * 1_000_000
     return (
         detail.where(F.col("waiting_time_sec").isNotNull() & F.col("abandoned").isNotNull())
+        .where(chosen)
         .select(F.col("waiting_time_sec").alias("wait_sec"), "abandoned")
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
     )
 
 
@@ -277,32 +283,13 @@ def band_share(detail: DataFrame, scale: DataFrame, key: str | Sequence[str] = "
     return rank_lookup(shared, "wait_band", scale).select(*keys, "wait_band", "band_rank", "intervals", "share_pct")
 
 
-# Allowed distance between a reported quantile's rank and the requested one.
-QUANTILE_RANK_TOLERANCE = 0.01
-
+def wait_quantiles(detail: DataFrame, keys: Sequence[str] = ("center",)) -> DataFrame:
+    """p50, p90 and p99 of waiting seconds per group: the smallest wait whose rank reaches the level.
 
-def wait_quantiles(detail: DataFrame, key: str = "center", accuracy: int = 10000) -> DataFrame:
-    """Approximate p50, p90 and p99 of waiting seconds per ``key`` (mergeable sketches).
-
-    Each quantile is a wait value whose rank (share of waits at or below it) lies within
-    ``QUANTILE_RANK_TOLERANCE`` of the requested level. With many tied waits the rank jumps,
-    and the smallest value reaching rank p can overshoot p + tolerance while the value below
-    it sits inside the window; so the sketch is asked for the smallest value reaching the
-    window's lower edge (less twice the sketch's own rank error), which lands inside the
-    window whenever any value does.
+    Records are first counted per wait, so that only the few distinct waits of a group are sorted.
     """
-    slack = QUANTILE_RANK_TOLERANCE - 2.0 / accuracy
-    levels = [0.5 - slack, 0.9 - slack, 0.99 - slack]
-    q = F.percentile_approx("waiting_time_sec", levels, accuracy)
-    return (
-        detail.groupBy(key)
-        .agg(F.count("waiting_time_sec").alias("n"), q.alias("_q"))
-        .where(F.col("n") > 0)
-        .select(
-            key,
-            "n",
-            F.get("_q", 0).cast("int").alias("p50"),
-            F.get("_q", 1).cast("int").alias("p90"),
-            F.get("_q", 2).cast("int").alias("p99"),
-        )
-    )
+    waits = detail.where(F.col("waiting_time_sec").isNotNull()).groupBy(*keys, "waiting_time_sec").agg(F.count("*").alias("here"))
+    group = Window.partitionBy(*keys)
+    ranked = waits.withColumns({"n": F.sum("here").over(group), "rank": F.sum("here").over(group.orderBy("waiting_time_sec"))})
+    level = lambda p: F.min(F.when(F.col("rank") * 100 >= F.col("n") * p, F.col("waiting_time_sec"))).alias(f"p{p}")
+    return ranked.groupBy(*keys, "n").agg(level(50), level(90), level(99))

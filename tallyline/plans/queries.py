@@ -18,7 +18,7 @@ from tallyline.operators.detail import COUNT_COLUMNS, DURATION_COLUMNS, PERCENT_
 from tallyline.plans import batch, upserts
 from tallyline.plans.workspace import scratch_path
 from tallyline.sources import exports as csv
-from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_wait_bands
+from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_wait_bands, table_path
 from tallyline.streaming import jobs as streams
 
 
@@ -148,7 +148,7 @@ def summary_by_queue(spark: SparkSession, base: str) -> DataFrame:
 
 def summary_by_export_file(spark: SparkSession, base: str) -> DataFrame:
     """The KPI summary per export file, as a run over that file alone reports it."""
-    return aggregates.summarize(_detail(spark, base), ["export_file", "center"])
+    return aggregates.summarize_files(_detail(spark, base))
 
 
 def segments_by_center(spark: SparkSession, base: str) -> DataFrame:
@@ -200,6 +200,11 @@ def wait_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return reports.wait_quantiles(_detail(spark, base))
 
 
+def wait_quantiles_by_queue(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 90th and 99th percentile of waiting time per centre and queue."""
+    return reports.wait_quantiles(_detail(spark, base), ["center", "queue"])
+
+
 def queues_approx(spark: SparkSession, base: str) -> DataFrame:
     """Rows, distinct queues and distinct export files per centre."""
     return deliveries.distinct_counts(read_intervals(spark, base))
@@ -436,7 +441,8 @@ def interval_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, base: str, start) -> str:
     raw = read_intervals(spark, base)
-    source = streams.stream_intervals(spark, base, raw.schema, name_glob="call_intervals.parquet")
+    # As a pattern the path may be a file or a folder of files; a stream takes no single file otherwise.
+    source = streams.stream_intervals(spark, table_path(base, "call_intervals")[:-1] + "[t]", raw.schema)
     out = scratch_path(spark, "stream")
     query = start(source, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()

@@ -18,14 +18,10 @@ from tallyline.sources.exports import ingest
 CSV_DETAIL_KEEP = ("file_name",)
 
 
-def stream_intervals(
-    spark: SparkSession, folder: str, schema, files_per_batch: int | None = None, name_glob: str | None = None
-) -> DataFrame:
-    """Raw interval records arriving as Parquet files anywhere below ``folder`` (optionally
-    only file names matching ``name_glob``); each drop may be its own sub-folder."""
+def stream_intervals(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Raw interval records arriving as Parquet files anywhere below ``folder`` (a path or a
+    pattern of paths); each drop may be its own sub-folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -33,7 +33,6 @@ def test_sample_size_pairs_and_mean(spark):
 
 
 def test_quantiles_within_rank_tolerance(spark):
-    # Brute force: the rank of every reported value, and whether any value could meet the window.
     detail = build_detail(read_intervals(spark, data_dir("sf0.01")))
     q = {r.center: r for r in reports.wait_quantiles(detail).collect()}
     waits = detail.where(F.col("waiting_time_sec").isNotNull()).groupBy("center").agg(F.collect_list("waiting_time_sec").alias("w"))
@@ -42,9 +41,7 @@ def test_quantiles_within_rank_tolerance(spark):
         got = q[row.center]
         assert got.n == len(w)
         for p, v in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
-            rank = sum(1 for x in w if x <= v) / len(w)
-            possible = any(abs(sum(1 for x in w if x <= u) / len(w) - p) <= 0.01 for u in set(w))
-            assert abs(rank - p) <= 0.01 or not possible, (row.center, p, rank)
+            assert v in w and sum(x < v for x in w) / len(w) < p <= sum(x <= v for x in w) / len(w), (row.center, p)
         assert got.p50 <= got.p90 <= got.p99
 
 
