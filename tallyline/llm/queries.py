@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, near_dedup, order_minhash, packing, secret_scan, toxicity
+from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, near_dedup, order_minhash, packing, secret_scan, suffix_dedup, toxicity
 from tallyline.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """How toxic each document is, and whether its label was held out."""
     scores = toxicity.toxicity_scores(read_table(spark, base, "documents"), toxicity_labels(spark, base))
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document is long strings that occur elsewhere too, and a digest of the rest."""
+    left = suffix_dedup.remove_repeats(read_table(spark, base, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
