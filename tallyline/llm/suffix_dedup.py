@@ -17,9 +17,11 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BinaryType
 
 from tallyline.llm.order_minhash import ODD, PLACE, mixed
 from tallyline.plans.workspace import scratch_path
@@ -144,6 +146,20 @@ def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield made()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder as Parquet and read again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+@arrow_udf(BinaryType())
+def compressed(texts: pa.Array) -> pa.Array:
+    """Texts in UTF-8 as they are shuffled, in about half the space."""
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array((pack(t.as_py().encode()) for t in texts), pa.binary())
+
+
 def split_large(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Rows in groups of bounded size, and rows that are known to repeat.
 
@@ -154,7 +170,7 @@ def split_large(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     join = lambda a, b: b if a is None else a.union(b)
     while True:
         sizes = rows.groupBy("gram", "part").agg(F.count("*").alias("size")).filter("size > 1")
-        rows = rows.join(sizes, ["gram", "part"]).checkpoint()
+        rows = stored(rows.join(sizes, ["gram", "part"]), "passage-groups")
         ready = join(ready, rows.filter(F.col("size") <= GROUP).drop("size"))
         rows = rows.filter(F.col("size") > GROUP).drop("size")
         if rows.isEmpty():
@@ -181,7 +197,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut may fall inside a character). All occurrences go, also overlapping ones. NULL counts as an empty text. Repeated rows
     are occurrences like others. Ids are whole numbers or NULL; an empty table gives no rows.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
     texts = docs.select(F.xxhash64(id_, text).alias("key"), id_.alias("id"), text.alias("text"))
@@ -191,29 +206,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         kind = pa.struct([("gram", pa.int64()), ("whole", pa.int64()), *((n, pa.int32()) for n in ("at", "low", "high"))])
         return pa.array((items(v.as_py()) for v in values), pa.list_(kind))
 
-    path = scratch_path(spark, "passage-anchors")
-    texts.select("key", "id", F.inline(cut("text"))).write.parquet(path)
-    found = spark.read.parquet(path)
-
-    kinds = found.groupBy("gram", "whole").agg(F.count("*").alias("copies"))
-    shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).filter("total > 1")
-    kinds = kinds.join(shared.drop("total"), "gram").filter("copies > 1 or kinds > 1")
-    met = found.join(kinds, ["gram", "whole"]).checkpoint()
-    whole = met.filter("copies > 1").select("key", "id", "low", "high")
-    # One item of each kind is sorted with the other kinds of its anchor.
+    found = texts.select("key", "id", F.inline(cut("text")))
+    repeated = found.groupBy("gram").agg(F.count("*").alias("total")).filter("total > 1").select("gram")
+    met = stored(found.join(repeated, "gram"), "passage-anchors")
     place = F.struct("key", "id", "at", "low", "high")
-    kinds = met.filter("kinds > 1").groupBy("gram", "whole").agg(F.min(place).alias("place")).select("gram", "place.*")
-    wanted = kinds.groupBy("key", "id").agg(F.collect_set(F.struct("gram", "at", "low", "high")).alias("wanted"))
+    kinds = stored(met.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "passage-kinds")
+    whole = met.join(kinds.filter("copies > 1").select("gram", "whole"), ["gram", "whole"]).select("key", "id", "low", "high")
+    # One item of each kind is sorted with the other kinds of its anchor.
+    several = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("gram")
+    wanted = kinds.join(several, "gram").select("gram", "place.*").groupBy("key", "id").agg(F.collect_set(F.struct("gram", "at", "low", "high")).alias("wanted"))
 
     @arrow_udf("array<binary>")
     def stretches(values: pa.Array, places: pa.Array) -> pa.Array:
         out = []
         for value, rows in zip(values, places, strict=True):
-            data = value.as_py().encode()
+            data = zstandard.decompress(value.as_py())
             out.append([data[r["low"] : r["high"] + LENGTH] for r in rows.as_py()])
         return pa.array(out, pa.list_(pa.binary()))
 
-    pieces = texts.join(wanted, ["key", "id"]).dropDuplicates(["key", "id"])
+    packed = texts.select("key", "id", compressed("text").alias("text"))
+    pieces = packed.join(wanted, ["key", "id"]).dropDuplicates(["key", "id"])
     pieces = pieces.select("key", "id", F.inline(F.arrays_zip("wanted", stretches("text", "wanted").alias("text"))))
     start = lambda c: (F.col(f"wanted.{c}") - F.col("wanted.at") + REACH).cast("int")
     rows = pieces.select(
@@ -233,7 +245,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def strip(values: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for value, runs in zip(values, found, strict=True):
-            data = np.frombuffer(value.as_py().encode(), np.uint8)
+            data = np.frombuffer(zstandard.decompress(value.as_py()), np.uint8)
             depth = np.zeros(len(data) + 1, np.int64)
             for run in runs.as_py() or ():
                 depth[run["low"]] += 1
@@ -244,7 +256,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         kind = pa.struct([("bytes", pa.int64()), ("removed", pa.int64()), ("spans", pa.int64()), ("kept", pa.binary())])
         return pa.array(out, kind)
 
-    left = texts.join(spans, ["key", "id"], "left").select("id", strip("text", "runs").alias("left"))
+    left = packed.join(spans, ["key", "id"], "left").select("id", strip("text", "runs").alias("left"))
     return left.select(
         F.nullif("id", F.lit(-(2**63))).alias("doc_id"),
         F.col("left.bytes").alias("n_bytes"),
