@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyline.plans.workspace import checkpoint_root
 
+LINKS_PER_TASK = 250_000
+
 
 def connected(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the edges (``a``, ``b``, both long); a component is its smallest node.
@@ -19,6 +21,8 @@ def connected(edges: DataFrame) -> DataFrame:
     before = None
     while before != (state := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()):
         before = state
+        # Few links need few tasks; each task leaves a shuffle file for every exchange.
+        links = links.coalesce(1 + state[0] // LINKS_PER_TASK)
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

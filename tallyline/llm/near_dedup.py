@@ -129,7 +129,7 @@ def tree_paths(signatures: pa.Array) -> pa.Array:
 def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Branch the documents of ``classes`` (``node, signature``) until nodes are small.
 
-    Returns the blocks to compare as ``bucket, block, node``, and the members ``bucket, first, node`` of nodes that
+    Returns the blocks to compare as ``bucket, block, node`` (a node's first member may be in a block twice), and the members ``bucket, first, node`` of nodes that
     are still large at the end of their paths, which are cut into blocks.
     """
     rest = classes.select("node", F.explode(tree_paths("signature")).alias("path"))
@@ -151,7 +151,7 @@ def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     out = blocks[0]
     for part in blocks[1:]:
         out = out.union(part)
-    return out.distinct().checkpoint(), large.select("bucket", "first", "node")
+    return out.checkpoint(), large.select("bucket", "first", "node")
 
 
 def across(large: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def across(large: DataFrame) -> DataFrame:
     inner = sides.select("bucket", "node", part("parts").alias("i"), every("outer_parts").alias("j"))
     outer = sides.filter("outside").select("bucket", "node", every("parts").alias("i"), part("outer_parts").alias("j"))
     # Blocks dealt by hash have numbers from 0 on, these have negative ones.
-    return inner.union(outer).select("bucket", (-1 - F.xxhash64("i", "j").bitwiseAND(F.lit(2**62 - 1))).alias("block"), "node").distinct()
+    return inner.union(outer).select("bucket", (-1 - F.xxhash64("i", "j").bitwiseAND(F.lit(2**62 - 1))).alias("block"), "node")
 
 
 def columns(members: pa.Array) -> list:
