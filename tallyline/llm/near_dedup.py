@@ -129,8 +129,8 @@ def tree_paths(signatures: pa.Array) -> pa.Array:
 def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Branch the documents of ``classes`` (``node, signature``) until nodes are small.
 
-    Returns the blocks to compare as ``bucket, block, node`` (a node's first member may be in a block twice), and the members ``bucket, first, node`` of nodes that
-    are still large at the end of their paths, which are cut into blocks.
+    Returns the blocks to compare as ``bucket, block, node`` (a node's first member may be in a block twice), and
+    the members ``bucket, first, node`` of nodes that are still large at the end of their paths and so cut into blocks.
     """
     rest = classes.select("node", F.explode(tree_paths("signature")).alias("path"))
     blocks = []
