@@ -133,7 +133,7 @@ SUMMARY_BY_CENTER_SQL = f"WITH {DETAIL_CTE} SELECT center, {SUMMARY_SELECT} FROM
 
 SUMMARY_BY_QUEUE_SQL = f"WITH {DETAIL_CTE} SELECT center, queue, {SUMMARY_SELECT} FROM detail GROUP BY center, queue"
 
-SUMMARY_BY_EXPORT_FILE_SQL = f"WITH {DETAIL_CTE}, home AS (SELECT export_file, center FROM detail GROUP BY ALL QUALIFY row_number() OVER (PARTITION BY export_file ORDER BY count(*) DESC, center) = 1) SELECT export_file, any_value(home.center) AS center, {SUMMARY_SELECT} FROM detail JOIN home USING (export_file) GROUP BY export_file"
+SUMMARY_BY_EXPORT_FILE_SQL = f"WITH {DETAIL_CTE}, home AS (SELECT export_file, center FROM detail GROUP BY export_file, center QUALIFY row_number() OVER (PARTITION BY export_file ORDER BY count(*) DESC, center) = 1) SELECT export_file, any_value(home.center) AS center, {SUMMARY_SELECT} FROM detail JOIN home USING (export_file) GROUP BY export_file"
 
 SEGMENT_SELECT = f"""wait_band,
     {_band_rank('wait_band')} AS band_rank,
