@@ -10,6 +10,21 @@ from tallyline.plans.workspace import checkpoint_root
 LINKS_PER_TASK = 250_000
 
 
+def roots(parents: DataFrame) -> DataFrame:
+    """``node, component`` for every ``a`` of a forest in which each node ``a`` names one smaller node ``b``.
+
+    A component is its tree's root. Each round lets every node point where its parent pointed, which halves
+    all paths. The roots themselves are not listed.
+    """
+    links, moved = parents, True
+    while moved:
+        above = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        links = links.join(above, "b", "left").select("a", F.coalesce("next", "b").alias("b"), F.isnotnull("next").alias("moved")).checkpoint()
+        moved = not links.filter("moved").isEmpty()
+        links = links.drop("moved")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of the edges (``a``, ``b``, both long); a component is its smallest node.
 

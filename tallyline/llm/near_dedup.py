@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
 
-from tallyline.llm.components import connected
+from tallyline.llm.components import connected, roots
 from tallyline.llm.order_minhash import ODD, mixed
 from tallyline.plans.workspace import checkpoint_root
 
@@ -98,12 +98,12 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * both >= SIMILARITY * (len(x) + len(y) - both)
 
 
-def new_links(nodes: np.ndarray, groups: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]) -> list[dict]:
-    """Confirmed links that join different groups of a small node, as few as that takes."""
+def new_links(groups: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray]) -> list[dict]:
+    """Confirmed links between the groups of a small node, as few as it takes to join them."""
     equal, groups, links = likely(groups, signatures), groups.copy(), []
     for i, j in zip(*np.nonzero(np.triu(equal)), strict=True):
         if groups[i] != groups[j] and similar(sets[i], sets[j]):
-            links.append({"a": int(nodes[i]), "b": int(nodes[j])})
+            links.append({"a": int(groups[i]), "b": int(groups[j])})
             groups[groups == groups[i]] = groups[j]
     return links
 
@@ -235,16 +235,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first_links = pairs.join(a, "a").join(b, "b").filter(alike("set_a", "set_b")).select("a", "b").checkpoint()
 
     # Where a block still holds several components, all of its likely pairs between them are confirmed.
-    groups = connected(first_links)
+    groups = roots(first_links)
     named = lambda rows: rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rows = named(blocks.union(across(named(large))).select("bucket", "block", "node"))
     several = rows.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rows = rows.join(several.drop("low", "high"), ["bucket", "block"]).join(signatures, "node").join(sets, "node")
-    groups = connected(first_links.union(compared(rows, ["node", "component", "signature", "set"], links)))
+    joined = connected(compared(rows, ["component", "signature", "set"], links))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    members = named(classes.select("digest", "node")).join(joined, "component", "left")
     return (
-        sketches.join(classes.select("digest", "node"), "digest", "left")
-        .join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node", "key"))
+        sketches.join(members.select("digest", F.coalesce("joined", "component").alias("component")), "digest", "left")
+        .withColumn("component", F.coalesce("component", "key"))
         .select(
             F.nullif("key", last).alias("doc_id"),
             F.col("n").alias("n_shingles"),

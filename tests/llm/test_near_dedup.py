@@ -2,7 +2,7 @@ import random
 import re
 from itertools import combinations
 
-from tallyline.llm.components import connected
+from tallyline.llm.components import connected, roots
 from tallyline.llm.near_dedup import near_duplicates
 
 SCHEMA = "doc_id long, text string, node string, component_id int"
@@ -61,3 +61,9 @@ def test_long_chain_is_one_component(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 400), (400, 500), (7, 7)]
     got = dict(connected(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {i: 0 for i in range(201)} | {400: 400, 500: 400}
+
+
+def test_roots_of_a_forest(spark):
+    edges = [(i + 1, i) for i in range(50)] + [(70, 60), (80, 60), (90, 70)]
+    got = dict(roots(spark.createDataFrame(edges, "a long, b long")).collect())
+    assert got == {i: 0 for i in range(1, 51)} | {70: 60, 80: 60, 90: 60}
