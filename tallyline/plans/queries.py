@@ -18,7 +18,7 @@ from tallyline.operators.detail import COUNT_COLUMNS, DURATION_COLUMNS, PERCENT_
 from tallyline.plans import batch, upserts
 from tallyline.plans.workspace import scratch_path
 from tallyline.sources import exports as csv
-from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_wait_bands, table_path
+from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_wait_bands, table_path, write_dataset
 from tallyline.streaming import jobs as streams
 
 
@@ -357,21 +357,19 @@ DETAIL_WITH_BASE = (
 
 def latest_delivery_detail(spark: SparkSession, base: str) -> DataFrame:
     """Merge the deliveries into an upsert table one receipt year at a time, oldest first."""
-    raw = read_intervals(spark, base)
     target = scratch_path(spark, "latest-delivery")
-    for bounds in upserts.period_bounds(raw, "year"):
-        upserts.merge_deliveries(spark, raw.where(upserts.in_period(bounds)), target)
-    return spark.read.parquet(target).select(*DETAIL_WITH_BASE)
+    for deliveries_of_year in upserts.yearly_batches(read_intervals(spark, base)):
+        upserts.merge_deliveries(spark, deliveries_of_year, target)
+    return upserts.latest_rows(spark, target).select(*DETAIL_WITH_BASE)
 
 
 def incremental_detail_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the records one receipt year at a time; the last year's load runs twice."""
-    raw = read_intervals(spark, base)
     target = scratch_path(spark, "incremental-detail")
-    periods = upserts.period_bounds(raw, "year")
-    for bounds in periods + periods[-1:]:
-        upserts.load_new_files(spark, raw.where(upserts.in_period(bounds)), target, bounds[0].strftime("%Y"))
-    return spark.read.parquet(target).drop("load_id")
+    years = list(upserts.yearly_batches(read_intervals(spark, base)))
+    for records in years + years[-1:]:
+        upserts.load_new_files(spark, records, target)
+    return upserts.loaded_rows(spark, target)
 
 
 # ---- batch jobs ------------------------------------------------------------------------------
@@ -411,8 +409,13 @@ def csv_header_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_interval_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Data lines of accepted export files, fields bound by header name, malformed ones flagged."""
-    files = csv.read_export_files(spark, _export_folder(spark, base))
+    """Data lines of accepted export files, fields bound by header name, malformed ones flagged.
+
+    The rejected files are listed in a dataset of their own beside the folder of files.
+    """
+    folder = _export_folder(spark, base)
+    files = csv.read_export_files(spark, folder)
+    write_dataset(csv.rejected_files(files), f"{folder}-rejected")
     return csv.ingest(files)
 
 
@@ -466,13 +469,14 @@ def band_segments_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_delivery_stream(spark: SparkSession, base: str) -> DataFrame:
     """Records upserted per micro-batch so each base file keeps only its latest delivery."""
-    return spark.read.parquet(_run_stream(spark, base, streams.latest_delivery_stream)).select(*DETAIL_WITH_BASE)
+    return upserts.latest_rows(spark, _run_stream(spark, base, streams.latest_delivery_stream)).select(*DETAIL_WITH_BASE)
 
 
 def csv_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Export files dropped into a folder, typed by a restartable stream."""
     folder = _export_folder(spark, base)
     out = scratch_path(spark, "csv-stream")
-    query = streams.csv_detail_stream(csv.stream_export_files(spark, folder), f"{out}/table", f"{out}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    files = csv.stream_export_files(spark, folder)
+    streams.csv_detail_stream(files, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    # Without any file the stream writes nothing that tells the columns.
+    return spark.read.schema(streams.csv_detail(files).schema).parquet(f"{out}/table")

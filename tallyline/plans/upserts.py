@@ -1,130 +1,93 @@
 """Keeping a detail table current as export files are delivered and redelivered.
 
-Two table maintenance patterns on plain Parquet:
-
-* ``merge_deliveries``: upsert by base file. The table is partitioned by a hash bucket of
-  the base file; a merge rewrites only the buckets the incoming deliveries touch, with
-  dynamic partition overwrite. Choose ``buckets`` so that one bucket stays a few GB at the
-  table's expected size. Per base file the delivery with the latest receipt (ties to
-  the greater file name) wins, so applying deliveries in any order, any number of times,
-  converges to the same content.
-* ``load_new_files``: append-only incremental load. Each load writes its own partition
-  (``load_id``) with dynamic overwrite, skipping files that other loads already hold, so a
-  rerun of a load replaces its own rows instead of adding them again.
+Every load appends: it writes its typed rows to a folder of its own, then a list of the export files
+in it, and last one row that publishes the load. Readers use published loads only, so a load that
+stops halfway leaves nothing visible and is simply run again. Nothing is ever rewritten, so a load
+costs what its own batch costs, whatever the size of the table.
+
+* ``merge_deliveries`` and ``latest_rows``: upsert by base file. Readers leave out files of which a later
+  delivery is there. Applying deliveries in any order, any number of times, gives the same content.
+* ``load_new_files`` and ``loaded_rows``: loads that add only the export files not yet in the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+import uuid
+from collections.abc import Iterator
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tallyline.operators.deliveries import base_file, latest_deliveries
+from tallyline.operators.deliveries import base_file
 from tallyline.operators.detail import build_detail
-from tallyline.plans.workspace import scratch_path
 
-# Hash buckets of base files in the upsert table: the unit a merge rewrites.
-DEFAULT_BUCKETS = 64
 
+def _append(spark: SparkSession, detail: DataFrame, target: str) -> None:
+    # Later loads have greater names.
+    load = f"at-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows = f"{target}/rows/load={load}"
+    detail.write.parquet(rows)
+    files = spark.read.parquet(rows).groupBy("export_file").agg(F.max("received_at").alias("received_at"))
+    files.write.parquet(f"{target}/files/load={load}")
+    spark.range(1).select(F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(f"{target}/published")
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def _published(spark: SparkSession, target: str, part: str) -> DataFrame:
+    """``rows`` or ``files`` of all published loads, with the ``load`` they came in."""
+    return spark.read.parquet(f"{target}/{part}").join(spark.read.parquet(f"{target}/published"), "load", "left_semi")
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("base_file"), F.lit(n)).cast("int")
 
+def loaded_files(spark: SparkSession, target: str) -> DataFrame:
+    """One row per load and export file in it: ``load, export_file, received_at``."""
+    return _published(spark, target, "files").select("load", "export_file", "received_at")
 
-def merge_deliveries(spark: SparkSession, raw_batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert the deliveries in ``raw_batch`` (whole export files) into the table at ``target``.
 
-    For every base file touched, the table afterwards holds the typed rows of the latest
-    delivery seen so far and none of any other; untouched buckets are not rewritten.
-    """
-    incoming = build_detail(raw_batch).withColumn("base_file", base_file("export_file"))
-    incoming = incoming.withColumn("bucket", _bucket(buckets))
-    current = _read_or_none(spark, target)
-
-    files_in = incoming.groupBy("bucket", "base_file", "export_file").agg(F.max("received_at").alias("received_at"))
-    if current is None:
-        candidates = files_in
-    else:
-        touched = files_in.select("bucket").distinct()
-        current = current.join(touched, "bucket", "left_semi")
-        files_now = current.groupBy("bucket", "base_file", "export_file").agg(F.max("received_at").alias("received_at"))
-        candidates = files_in.unionByName(files_now)
-    winners = latest_deliveries(candidates).select("export_file")
-    winners_in = winners.join(files_in.select("export_file"), "export_file", "left_semi")
-
-    merged = incoming.join(winners_in, "export_file", "left_semi")
-    if current is not None:
-        # Rows of a winning file that this batch does not carry stay as they are; rows of a
-        # file the batch carries are taken from the batch (a rerun replaces, never doubles).
-        keep = winners.join(winners_in, "export_file", "left_anti")
-        merged = merged.unionByName(current.join(keep, "export_file", "left_semi"))
-    if current is not None:
-        # The new bucket contents read the buckets they replace: materialise them as a
-        # staging table in the shared checkpoint folder first, which also cuts the lineage.
-        staging = scratch_path(spark, "merge-staging")
-        merged.write.parquet(staging)
-        merged = spark.read.parquet(staging)
-    (
-        # Rebalance lets AQE split a large bucket over several writers and merge small ones.
-        merged.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
-def load_new_files(spark: SparkSession, raw_batch: DataFrame, target: str, load_id: str) -> None:
-    """Append the export files of ``raw_batch`` not yet held by other loads, as load ``load_id``.
-
-    The loaded-file ledger is the table itself (distinct ``load_id``, ``export_file``), read
-    with column pruning. Rerunning the same load overwrites its own partition.
+def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The typed rows of all loads."""
+    return _published(spark, target, "rows").drop("load")
+
+
+def merge_deliveries(spark: SparkSession, raw_batch: DataFrame, target: str) -> None:
+    """Upsert the deliveries in ``raw_batch`` (whole export files) into the table at ``target``."""
+    _append(spark, build_detail(raw_batch).withColumn("base_file", base_file("export_file")), target)
+
+
+def latest_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The typed rows of each base file's latest delivery.
+
+    The latest is the one received last, of equal ones that with the greater name; of a file that was
+    merged repeatedly the last merge counts. Only the few files that were superseded are joined.
     """
-    batch = build_detail(raw_batch)
-    current = _read_or_none(spark, target)
-    if current is not None:
-        held = current.where(F.col("load_id") != load_id).select("export_file").distinct()
-        batch = batch.join(held, "export_file", "left_anti")
-    (
-        batch.withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .parquet(target)
-    )
+    newest_first = [F.desc(c) for c in ("received_at", "export_file", "load")]
+    place = F.row_number().over(Window.partitionBy(base_file("export_file")).orderBy(*newest_first))
+    old = loaded_files(spark, target).withColumn("place", place).filter("place > 1")
+    old = old.select(F.col("load").alias("old_load"), F.col("export_file").alias("old_file"))
+    superseded = (F.col("load") == F.col("old_load")) & F.col("export_file").eqNullSafe(F.col("old_file"))
+    return _published(spark, target, "rows").join(old, superseded, "left_anti").drop("load")
 
 
-def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    """Ledger of an incremental table: which load holds which export file."""
-    return spark.read.parquet(target).select("load_id", "export_file").distinct()
+def load_new_files(spark: SparkSession, raw_batch: DataFrame, target: str) -> None:
+    """Append the export files of ``raw_batch`` (whole files) that the table at ``target`` does not hold yet."""
+    batch = build_detail(raw_batch)
+    try:
+        held = loaded_files(spark, target).select(F.col("export_file").alias("held"))
+        batch = batch.join(held, F.col("export_file").eqNullSafe(F.col("held")), "left_anti")
+    except AnalysisException as error:
+        # Before the first load there is no table.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    _append(spark, batch, target)
 
 
-def period_bounds(raw: DataFrame, unit: str = "year") -> list[tuple]:
-    """[start, end) of each calendar ``unit`` ('year' or 'month') holding a receipt, oldest first.
+def yearly_batches(raw: DataFrame) -> Iterator[DataFrame]:
+    """The records by year of receipt, oldest first; one empty batch if there are none.
 
-    One small row per period present, so the list is bounded by the time span, not the data.
+    A file received over the turn of a year belongs whole to the later one.
     """
-    starts = raw.select(F.date_trunc(unit, "received_at").cast("timestamp_ntz").alias("s")).distinct()
-    bounds = []
-    for row in starts.orderBy("s").collect():
-        s = row["s"]
-        if unit == "year":
-            e = s.replace(year=s.year + 1)
-        elif unit == "month":
-            e = s.replace(year=s.year + s.month // 12, month=s.month % 12 + 1)
-        else:
-            raise ValueError(f"unsupported period unit {unit!r}")
-        bounds.append((s, e))
-    return bounds
-
-
-def in_period(bounds: tuple) -> Column:
-    """Receipt-time range predicate; pushed down to the Parquet scan."""
-    return (F.col("received_at") >= F.lit(bounds[0])) & (F.col("received_at") < F.lit(bounds[1]))
+    files = raw.groupBy(F.col("export_file").alias("file")).agg(F.year(F.max("received_at")).alias("year"))
+    years = [row.year for row in files.select("year").distinct().orderBy("year").collect()]
+    for year in years or [None]:
+        chosen = files.filter(F.col("year").eqNullSafe(F.lit(year)))
+        yield raw.join(chosen, F.col("export_file").eqNullSafe(F.col("file")), "left_semi")

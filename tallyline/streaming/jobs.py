@@ -62,8 +62,10 @@ def segments_stream(raw: DataFrame, target: str, checkpoint: str, once: bool = T
 
 
 def latest_delivery_stream(raw: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Upsert every micro-batch into ``target`` by base file (latest delivery wins)."""
+    """Upsert every micro-batch into ``target`` by base file; ``upserts.latest_rows`` reads the table."""
     spark = raw.sparkSession
+    # An empty load gives the table its columns, so that it can be read before the first delivery.
+    merge_deliveries(spark, spark.createDataFrame([], raw.schema), target)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_deliveries(spark, batch, target)
@@ -72,11 +74,15 @@ def latest_delivery_stream(raw: DataFrame, target: str, checkpoint: str, once: b
     return _start(writer, checkpoint, once).start()
 
 
-def csv_detail_stream(files: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Export files dropped into a folder -> typed detail rows appended to ``target``.
+def csv_detail(files: DataFrame) -> DataFrame:
+    """Typed detail rows of export files; lines bind to their own file's header.
 
-    Files missing a required header add no rows; lines bind to their own file's header.
+    Files missing a required header add no rows.
     """
-    detail = build_detail(ingest(files), keep=CSV_DETAIL_KEEP)
-    writer = detail.writeStream.format("parquet").outputMode("append")
+    return build_detail(ingest(files), keep=CSV_DETAIL_KEEP)
+
+
+def csv_detail_stream(files: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Export files dropped into a folder -> typed detail rows appended to ``target``."""
+    writer = csv_detail(files).writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, once).start(target)

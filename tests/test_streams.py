@@ -7,6 +7,7 @@ from conftest import data_dir
 from tallyline.operators import aggregates
 from tallyline.operators.deliveries import latest_delivery_detail
 from tallyline.operators.detail import build_detail
+from tallyline.plans.upserts import latest_rows
 from tallyline.sources import exports as csv
 from tallyline.sources.tables import read_exports, read_intervals
 from tallyline.streaming import jobs
@@ -61,7 +62,7 @@ def test_latest_delivery_stream_with_late_older_files(spark, tmp_dir):
     parts = [raw.where(resent), raw.where(~resent)]
     target = _run_in_stages(spark, tmp_dir, jobs.latest_delivery_stream, parts)
     cols = ["export_file", "interval_no", "incoming", "abandoned", "waiting_time_sec"]
-    got = [tuple(r) for r in spark.read.parquet(target).select(*cols).collect()]
+    got = [tuple(r) for r in latest_rows(spark, target).select(*cols).collect()]
     want = [tuple(r) for r in latest_delivery_detail(raw, build_detail(raw)).select(*cols).collect()]
     assert not diff_rows(got, want)
 

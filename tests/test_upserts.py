@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from rows import raw_rows
 from tallyline.operators.deliveries import latest_delivery_detail
@@ -34,24 +35,59 @@ def test_merge_any_order_and_reruns(spark, tmp_dir):
     for order in ([1, 0, 4, 3, 2], [0, 1, 2, 3, 4, 1, 0], [4, 2, 0, 3, 1, 4]):
         target = f"{tmp_dir}/t{''.join(map(str, order))}"
         for i in order:
-            upserts.merge_deliveries(spark, parts[i], target, buckets=4)
-        assert _content(spark.read.parquet(target)) == want, order
+            upserts.merge_deliveries(spark, parts[i], target)
+        assert _content(upserts.latest_rows(spark, target)) == want, order
 
 
 def test_merge_keeps_repeated_lines_of_the_winner(spark, tmp_dir):
     parts = _deliveries(spark)
-    upserts.merge_deliveries(spark, parts[0], f"{tmp_dir}/t", buckets=2)
-    upserts.merge_deliveries(spark, parts[0], f"{tmp_dir}/t", buckets=2)
-    assert _content(spark.read.parquet(f"{tmp_dir}/t")) == [("x/f1.csv", 10), ("x/f1.csv", 10)]
+    upserts.merge_deliveries(spark, parts[0], f"{tmp_dir}/t")
+    upserts.merge_deliveries(spark, parts[0], f"{tmp_dir}/t")
+    assert _content(upserts.latest_rows(spark, f"{tmp_dir}/t")) == [("x/f1.csv", 10), ("x/f1.csv", 10)]
 
 
 def test_incremental_load_skips_loaded_files_and_reruns(spark, tmp_dir):
     parts = _deliveries(spark)
     target = f"{tmp_dir}/inc"
-    upserts.load_new_files(spark, parts[0].unionByName(parts[2]), target, "jan")
-    upserts.load_new_files(spark, parts[1].unionByName(parts[2]), target, "feb")
-    upserts.load_new_files(spark, parts[1].unionByName(parts[2]), target, "feb")
-    got = _content(spark.read.parquet(target))
+    for batch in (parts[0].unionByName(parts[2]), parts[1].unionByName(parts[2]), parts[1].unionByName(parts[2])):
+        upserts.load_new_files(spark, batch, target)
+    got = _content(upserts.loaded_rows(spark, target))
     assert got == [("x/f1.csv", 10), ("x/f1.csv", 10), ("x/f1_resent.csv", 12), ("x/f2.csv", 20)]
-    ledger = sorted(map(tuple, upserts.loaded_files(spark, target).collect()))
-    assert ledger == [("feb", "x/f1_resent.csv"), ("jan", "x/f1.csv"), ("jan", "x/f2.csv")]
+    files = sorted(r.export_file for r in upserts.loaded_files(spark, target).collect())
+    assert files == ["x/f1.csv", "x/f1_resent.csv", "x/f2.csv"]
+
+
+@pytest.mark.parametrize("stops_at", ["files", "published"])
+def test_a_load_that_stops_halfway_stays_invisible(spark, tmp_dir, monkeypatch, stops_at):
+    parts = _deliveries(spark)
+    jobs = {"merge": (upserts.merge_deliveries, upserts.latest_rows), "load": (upserts.load_new_files, upserts.loaded_rows)}
+    write = DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if f"/{stops_at}" in path:
+            raise InterruptedError
+        write(self, path, *args, **kwargs)
+
+    for name, (job, read) in jobs.items():
+        target = f"{tmp_dir}/{name}"
+        job(spark, parts[2], target)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(DataFrameWriter, "parquet", stopping)
+            job(spark, parts[3], target)
+        assert _content(read(spark, target)) == [("x/f2.csv", 20)]
+        job(spark, parts[3], target)
+        assert _content(read(spark, target)) == [("x/f2.csv", 20), ("x/f3.csv", 30)]
+
+
+def test_a_file_received_over_the_turn_of_a_year_is_one_batch(spark):
+    old = raw_rows(spark, [(1, 10, 9, 1, 5, 60, 20, "50%")], export_file="x/f1.csv", received_at=datetime(2024, 12, 31))
+    new = raw_rows(spark, [(2, 11, 9, 2, 5, 60, 20, "50%")], export_file="x/f1.csv", received_at=datetime(2025, 1, 1))
+    other = raw_rows(spark, [(1, 12, 9, 3, 5, 60, 20, "50%")], export_file="x/f2.csv", received_at=datetime(2024, 5, 1))
+    assert [b.count() for b in upserts.yearly_batches(old.unionByName(new).unionByName(other))] == [1, 2]
+
+
+def test_empty_table(spark, tmp_dir):
+    (batch,) = upserts.yearly_batches(_deliveries(spark)[0].limit(0))
+    upserts.merge_deliveries(spark, batch, f"{tmp_dir}/merged")
+    upserts.load_new_files(spark, batch, f"{tmp_dir}/loaded")
+    assert upserts.latest_rows(spark, f"{tmp_dir}/merged").count() == upserts.loaded_rows(spark, f"{tmp_dir}/loaded").count() == 0
