@@ -297,15 +297,13 @@ def abandon_trend_by_month(detail: DataFrame, key: str = "center") -> DataFrame:
 def summary_rollup(detail: DataFrame) -> DataFrame:
     """Volumes and abandonment per (centre, queue), per centre and overall, in one pass.
 
-    ``rollup`` expands each row to its three levels before the partial aggregation, so the
-    shuffle carries one partial row per level group and map task.
+    Records are first added up per queue; ``rollup``, which makes three rows of each, gets only those sums.
     """
-    parts = detail.rollup("center", "queue").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("intervals"),
-        F.sum("incoming").alias("total_incoming"),
-        F.sum("abandoned").alias("total_abandoned"),
+    queues = detail.groupBy("center", "queue").agg(
+        F.count(F.lit(1)).alias("intervals"), F.sum("incoming").alias("total_incoming"), F.sum("abandoned").alias("total_abandoned")
     )
+    totals = [F.sum(c).alias(c) for c in ("intervals", "total_incoming", "total_abandoned")]
+    parts = queues.rollup("center", "queue").agg(F.grouping_id().alias("_gid"), *totals)
     level = F.when(F.col("_gid") == 0, "queue").when(F.col("_gid") == 1, "center").otherwise("all")
     return parts.select(
         level.alias("level"),
