@@ -164,29 +164,33 @@ def split_large(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Rows in groups of bounded size, and rows that are known to repeat.
 
     A group (``gram, part``) that is too large is split by halves of its range of starts: the text that all passages of
-    a half have in common tells apart those that can be equal. A range of one start is a passage itself.
+    a half have in common tells apart those that can be equal. Only rows that met in a half of one start
+    (``exact``) have the whole passage in common and so are known to repeat.
     """
+    rows = rows.withColumn("exact", F.lit(False))
     ready, known = None, None
     join = lambda a, b: b if a is None else a.union(b)
     while True:
         sizes = rows.groupBy("gram", "part").agg(F.count("*").alias("size")).filter("size > 1")
         rows = stored(rows.join(sizes, ["gram", "part"]), "passage-groups")
-        ready = join(ready, rows.filter(F.col("size") <= GROUP).drop("size"))
+        ready = join(ready, rows.filter(F.col("size") <= GROUP).drop("size", "exact"))
         rows = rows.filter(F.col("size") > GROUP).drop("size")
         if rows.isEmpty():
             return ready, known
-        known = join(known, rows.filter("first = last"))
+        known = join(known, rows.filter("exact"))
+        rows = rows.filter("not exact")
         # All items of a group are halved at the same start, which its smallest and largest ones give.
         bounds = rows.groupBy("gram", "part").agg(F.min("first").alias("from"), F.max("last").alias("to"))
         middle = F.floor((F.col("from") + F.col("to")) / 2).cast("int")
         halves = F.array(
             F.struct(F.col("from").alias("a"), middle.alias("b")), F.struct((middle + 1).alias("a"), F.col("to").alias("b"))
         )
-        rows = rows.join(bounds, ["gram", "part"]).filter("from < to").withColumn("half", F.explode(halves))
+        rows = rows.join(bounds, ["gram", "part"]).withColumn("half", F.explode(halves))
         first, last = F.greatest("first", "half.a"), F.least("last", "half.b")
         origin = F.col("at") - F.col("low") - REACH
         common = F.substring("text", F.col("half.b") + origin + 1, F.col("half.a") + LENGTH - F.col("half.b"))
-        rows = rows.withColumns({"part": F.xxhash64("part", "half.a", common), "first": first, "last": last})
+        exact = F.col("half.a") == F.col("half.b")
+        rows = rows.withColumns({"part": F.xxhash64("part", "half.a", common), "first": first, "last": last, "exact": exact})
         rows = rows.filter("first <= last").drop("from", "to", "half")
 
 

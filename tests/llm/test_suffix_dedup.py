@@ -46,5 +46,16 @@ def test_bytes_match_a_count_of_all_strings(spark, monkeypatch, group):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == expected(rows)
 
 
+def test_a_common_phrase_in_different_surroundings_stays(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "GROUP", 3)
+    pick = random.Random(3)
+    letters = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    phrases = [letters(40) for _ in range(8)]
+    rows = [(i, letters(80) + phrases[i % 8] + letters(80)) for i in range(300)]
+    rows += [(i + 300, rows[0][1]) for i in range(5)] + [(i + 400, letters(9) + rows[1][1] + letters(9)) for i in range(5)]
+    got = remove_repeats(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == expected(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
