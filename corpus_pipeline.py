@@ -6,6 +6,8 @@ and read again, so that a lost executor costs no more than part of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,22 @@ from tallyline.plans.workspace import scratch_path
 from tallyline.sources.tables import read_table
 
 
-def without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``decisions`` (``doc_id, kept``) keep."""
-    dropped = decisions.filter("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, smallest ``doc_id`` first and NULL last.
+
+    They are written and read again, so that every later use sees the same keys.
+    """
+    rows = docs.withColumn("row_key", F.monotonically_increasing_id()).sort(F.col("doc_id").asc_nulls_last(), "row_key")
+    path = scratch_path(docs.sparkSession, "corpus-rows")
+    rows.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def kept_rows(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that ``decide`` keeps; ids may be missing or repeated, so each row has a decision of its own."""
+    rows = numbered(docs)
+    dropped = decide(rows, id_col="row_key").filter("not kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +42,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text."""
-    return without(docs, exact_dedup.exact_duplicates(docs))
+    return kept_rows(docs, exact_dedup.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without(docs, near_dedup.near_duplicates(docs))
+    return kept_rows(docs, near_dedup.near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,3 +22,17 @@ def test_stages_keep_clean_documents(spark):
 
 def test_run_reads_what_it_wrote(spark):
     assert corpus_pipeline.run(spark, data_dir("sf0.001")).filter("bin_id is not null").count() > 0
+
+
+def test_each_row_is_kept_or_dropped_by_its_own_text(spark):
+    words = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    near = words("a") + " end"
+    rows = [(1, words("a")), (None, words("a")), (None, words("b")), (None, words("c")), (2, near), (2, words("d"))]
+    rows += [(3, words("e"))] * 3 + [(None, words("f"))] * 2 + [(4, words("a")), (4, words("g"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda found: sorted(((r.doc_id, r.text[:2]) for r in found.collect()), key=str)
+    alone = [(2, "d0"), (3, "e0"), (4, "g0"), (None, "b0"), (None, "c0"), (None, "f0")]
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert left(exact) == sorted([(1, "a0"), (2, "a0"), *alone], key=str)
+    assert left(corpus_pipeline.drop_near_copies(spark, exact, "")) == sorted([(1, "a0"), *alone], key=str)
+    assert left(corpus_pipeline.drop_near_copies(spark, docs, "")) == sorted([(1, "a0"), *alone], key=str)
