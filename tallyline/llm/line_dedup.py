@@ -11,57 +11,91 @@ import hashlib
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tallyline.llm.secret_scan import redact
 from tallyline.plans.workspace import checkpoint_root
 
-# A line counts as a passage from this many words on; shorter ones repeat by chance or as headings.
+# Neighbouring repeated lines go if they have this many words together.
 LEAST_WORDS = 50
+# A line goes by itself from this many words on; shorter ones repeat by chance or as headings.
+LINE_WORDS = 5
 SHARES = 256
 WORD = re.compile(r"[^\W_]+")
-PASSAGES = "array<struct<start:int,end:int,digest:binary>>"
+PASSAGES = "array<struct<start:int,end:int,place:int,words:int,digest:binary>>"
 
 
 def passages(text: str, separator: str, least_words: int) -> list[dict]:
-    """Offsets and digests of the units of a text; case, punctuation and blanks do not count."""
-    found, start = [], 0
-    for unit in text.split(separator):
+    """Offsets, sizes and digests of the units of a text; case, punctuation and blanks do not count.
+
+    Units without words are left out. The others have even places, and the odd places between them stand for two
+    neighbours together, without words of their own. If the units are lines, paragraphs of several lines with
+    ``least_words`` or more follow, at places that have no neighbours.
+    """
+    found: list[dict] = []
+    paragraphs: list[dict] = []
+
+    def add(to: list[dict], start: int, end: int, place: int, words: int, plain: str) -> None:
+        digest = hashlib.blake2b(plain.encode(), digest_size=16).digest()
+        to.append({"start": start, "end": end, "place": place, "words": words, "digest": digest})
+
+    start, lines, together, before = 0, 0, [], ""
+    for unit in [*text.split(separator), ""]:
         end = start + len(unit)
         words = WORD.findall(unit.lower())
-        if len(words) >= least_words:
-            digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-            found.append({"start": start, "end": end, "digest": digest})
+        if words:
+            plain = " ".join(words)
+            if found:
+                add(found, start, end, len(found), 0, f"{before}\n{plain}")
+            add(found, start, end, len(found), len(words), plain)
+            before = plain
+        if unit.strip():
+            first, last = (first if lines else start), end
+            lines += 1
+            together += words
+        else:
+            if separator == "\n" and lines > 1 and len(together) >= least_words:
+                add(paragraphs, first, last, -2 * len(paragraphs) - 2, len(together), " ".join(together))
+            lines, together = 0, []
         start = end + len(separator)
-    return found
+    return found + paragraphs
 
 
 def repeated_passages(
-    docs: DataFrame, separator: str = "\n", least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, separator: str = "\n", least_words: int = LEAST_WORDS, line_words: int = LINE_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per passage to remove: ``doc_id, start, end, keep_id, keep_start, copies``.
 
     Offsets are code points of the original text. The occurrence with the smallest id and then offset stays
     (``keep_id, keep_start``; a NULL id comes last), also if a text repeats its own lines. ``copies`` counts
-    all occurrences. With ``separator="\\n\\n"`` the units are paragraphs. NULL and empty texts have no
+    all occurrences. Lines go if they have ``line_words`` words, or ``least_words`` together with lines that
+    are next to them elsewhere, too. Paragraphs of that size are compared as well, however they are broken into lines, so passages may
+    overlap. With ``separator="\\n\\n"`` the units are paragraphs only. NULL and empty texts have no
     passages. Rows that repeat an id and its text are the same document: what stays in one stays in all.
     """
     checkpoint_root(docs.sparkSession)
 
     @arrow_udf(PASSAGES)
     def cut(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())]))
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("place", pa.int32()), ("words", pa.int32()), ("digest", pa.binary())]))
         return pa.array((passages(t.as_py() or "", separator, least_words) for t in texts), kind)
 
-    found = docs.select(F.col(id_col).alias("doc_id"), F.inline(cut(F.col(text_col)))).checkpoint()
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = rows.select("row", "doc_id", F.inline(cut("text"))).withColumnRenamed("place", "number").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "start")
     found = found.withColumns({"place": place, "share": F.pmod(F.xxhash64("doc_id", "start"), F.lit(SHARES))})
     shares = found.groupBy("digest", "share").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     repeated = shares.groupBy("digest").agg(F.min("first").alias("keep"), F.sum("n").alias("copies")).filter("copies > 1")
+    # The number less the rank among the repeated units of a row is the same for neighbours only.
+    run = F.col("number") - F.row_number().over(Window.partitionBy("row").orderBy("number"))
+    together = F.sum("words").over(Window.partitionBy("row", "run"))
     return (
         found.join(shares.select("digest", "share").join(repeated, "digest"), ["digest", "share"])
+        .withColumn("run", run)
+        .withColumn("together", together)
+        .filter((F.col("words") >= line_words) | ((F.col("words") > 0) & (F.col("together") >= least_words)))
         .filter(~F.col("place").eqNullSafe(F.col("keep")))
         .select("doc_id", "start", "end", F.col("keep.doc_id").alias("keep_id"), F.col("keep.start").alias("keep_start"), "copies")
     )

@@ -35,7 +35,7 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """The long lines that repeat earlier ones anywhere in the corpus, with their offsets."""
+    """The lines and paragraphs that repeat earlier ones anywhere in the corpus, with their offsets."""
     return line_dedup.repeated_passages(read_table(spark, base, "documents"))
 
 

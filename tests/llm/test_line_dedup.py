@@ -30,3 +30,21 @@ def test_paragraphs_and_empty_table(spark):
     docs = frame(spark, [(1, f"a\n\n{half}"), (2, f"{half}\n\nb")])
     assert [tuple(r)[:3] for r in repeated_passages(docs, separator="\n\n").collect()] == [(2, 0, len(half))]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_lines_that_make_a_long_passage(spark):
+    words = LONG.split()
+    lines = [" ".join(words[i : i + 4]) for i in range(0, 60, 4)]
+    passage, wrapped = "\n".join(lines), "\n".join([" ".join(words[:31]), " ".join(words[31:])])
+    few = "\n".join(lines[:3])
+    docs = frame(spark, [(1, f"one\n{passage}"), (2, f"{passage}\ntwo"), (3, f"three\n\n{wrapped}"), (4, wrapped), (5, f"{few}\nfive")])
+    repeats = repeated_passages(docs)
+    texts = {r.doc_id: r.text.strip() for r in remove_passages(docs, repeats).collect()}
+    assert texts == {1: f"one\n{passage}", 2: "two", 3: f"three\n\n{wrapped}", 4: "", 5: f"{few}\nfive"}
+
+
+def test_a_widespread_short_line_goes(spark):
+    notice = "All rights are reserved by us"
+    docs = frame(spark, [(i, f"text {i}\n{notice}\nThe end") for i in range(50)])
+    got = repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.end - r.start, r.keep_id) for r in got) == [(i, len(notice), 0) for i in range(1, 50)]
