@@ -1,6 +1,6 @@
 """Licence notices in text, by likeness to templates.
 
-Lines, sentences and paragraphs are normalised to lower-case words and compared with each template by
+Lines, sentences, paragraphs and runs of neighbouring sentences or lines are normalised to lower-case words and compared with each template by
 the Dice coefficient of their sets of word pairs. A template is only compared with passages whose size
 makes the wanted likeness possible.
 """
@@ -38,6 +38,9 @@ WORD = re.compile(r"[^\W_]+")
 LINE = re.compile(r"[^\r\n]+")
 SENTENCE = re.compile(r"\S.*?(?:[.!?:](?=\s)|$)")
 
+# A line that parts paragraphs: blanks and the signs of a comment.
+BLANK = re.compile(r"[\s*/#;%!<>-]*")
+
 FOUND = "array<struct<licence:string,start:int,end:int,likeness:double>>"
 
 
@@ -59,6 +62,12 @@ class LicenceIndex:
             size: [i for i, (_, pairs) in enumerate(self.templates) if possible(size, len(pairs))]
             for size in range(1, largest + 1)
         }
+        # For each template the least pairs to share with it, and the most words of a run that is like it.
+        self.bounds = [
+            (pairs, likeness * len(pairs) / (2 - likeness), (2 - likeness) / likeness * len(WORD.findall(text)))
+            for _, text in templates
+            if (pairs := word_pairs(text))
+        ]
         self.known = set().union(*(pairs for _, pairs in self.templates))
 
     def best(self, passage: str) -> tuple[str, float] | None:
@@ -71,14 +80,38 @@ class LicenceIndex:
         best = max(candidates, key=dice)
         return (self.templates[best][0], dice(best)) if dice(best) >= self.likeness else None
 
+    def runs(self, text: str, first: int, last: int) -> Iterator[tuple[int, int]]:
+        """Runs of neighbouring sentences, also over line breaks, in a paragraph that has enough of a template."""
+        shared = word_pairs(text[first:last]) & self.known
+        likely = [(pairs, least, most) for pairs, least, most in self.bounds if len(shared & pairs) >= least]
+        if not likely:
+            return
+        pieces = []
+        for line in LINE.finditer(text, first, last):
+            for sentence in SENTENCE.finditer(text, *line.span()):
+                if words := list(WORD.finditer(text, *sentence.span())):
+                    pieces.append((words[0].start(), sentence.end(), [w[0].lower() for w in words]))
+        most = max(most for _, _, most in likely)
+        for i, (start, _, words) in enumerate(pieces):
+            words = list(words)
+            for _, end, more in pieces[i + 1 :]:
+                words += more
+                if len(words) > most:
+                    break
+                found = set(zip(words, words[1:], strict=False))
+                if any(len(found & pairs) >= least for pairs, least, _ in likely):
+                    yield start, end
+
     def passages(self, text: str) -> Iterator[tuple[int, int]]:
-        """Lines, the sentences of lines that hold several, and paragraphs of several lines."""
+        """Lines, the sentences of lines that hold several, paragraphs of several lines, and runs in paragraphs."""
         first, last, lines = 0, 0, 0
         for line in LINE.finditer(text):
             start, end = line.span()
-            blank = not line[0].strip()
-            if lines > 1 and (blank or text.count("\n", last, start) != 1):
-                yield first, last
+            blank = BLANK.fullmatch(line[0])
+            if lines and (blank or text.count("\n", last, start) != 1):
+                if lines > 1:
+                    yield first, last
+                yield from self.runs(text, first, last)
             if blank:
                 lines = 0
                 continue
@@ -90,6 +123,8 @@ class LicenceIndex:
                 yield from sentences
         if lines > 1:
             yield first, last
+        if lines:
+            yield from self.runs(text, first, last)
 
     def scan(self, text: str) -> list[dict]:
         """All notices in a text; of passages within each other the most similar one."""

@@ -34,3 +34,26 @@ def test_odd_rows(spark):
 def test_a_notice_over_several_lines():
     text = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee\nis hereby granted, provided that the above copyright notice and this permission notice\nappear in all copies."
     assert [(f["licence"], f["start"], f["end"]) for f in LicenceIndex().scan("x\n\n" + text)] == [("ISC", 3, 3 + len(text))]
+
+
+def test_wrapped_notices_inside_longer_blocks():
+    header = """/*
+ * Frobnicate, a tool that turns knobs.
+ * Copyright (C) 2020 Some Author
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */"""
+    for name, text, first, last in (
+        ("GPL-3.0", header, "This program is free", "later version."),
+        ("GPL-3.0", header.replace("Author\n", "Author\n *\n").replace("version.\n", "version.\n *\n"), "This program is free", "later version."),
+        ("Apache-2.0", "Some words. Licensed under the Apache\nLicense, Version 2.0. Other words\nfollow here.", "Licensed", "2.0."),
+    ):
+        (found,) = LicenceIndex().scan(text)
+        assert found["licence"] == name
+        assert text[found["start"] : found["end"]].lstrip(" *").startswith(first)
+        assert text[found["start"] : found["end"]].endswith(last)
