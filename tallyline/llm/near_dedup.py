@@ -31,8 +31,8 @@ TREES = 20
 # Depths at which nodes are looked at, and the most members that are compared exhaustively.
 DEPTHS = (2, 4, 6, 8)
 SMALL = 100
-# Equal places from which a pair is worth confirming: about three standard deviations below the threshold.
-LIKELY = 37
+# Equal places from which a pair is worth confirming: about five standard deviations below the threshold.
+LIKELY = 30
 
 BLANK = np.zeros(256, bool)
 BLANK[[32, *range(9, 14)]] = True

@@ -2,8 +2,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
 from tallyline.llm.components import connected, roots
-from tallyline.llm.near_dedup import near_duplicates
+from tallyline.llm.near_dedup import near_duplicates, new_links, shingles, signature
 
 SCHEMA = "doc_id long, text string, node string, component_id int"
 
@@ -67,3 +69,12 @@ def test_roots_of_a_forest(spark):
     edges = [(i + 1, i) for i in range(50)] + [(70, 60), (80, 60), (90, 70)]
     got = dict(roots(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {i: 0 for i in range(1, 51)} | {70: 60, 80: 60, 90: 60}
+
+
+def test_a_pair_whose_signatures_agree_less_than_usual_is_linked():
+    """The pair is at the threshold, but only 36 of 64 places of its signatures are equal."""
+    same = [f"7w{i}" for i in range(64)]
+    sets = [shingles(" ".join(same + [f"{end}{i}" for i in range(10)])) for end in "ab"]
+    signatures = np.stack([signature(s) for s in sets])
+    assert np.count_nonzero(signatures[0] == signatures[1]) == 36
+    assert new_links(np.array([1, 2]), signatures, sets) == [{"a": 1, "b": 2}]
