@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm import bpe_automaton, exact_dedup, licence_scan, line_dedup, near_dedup, order_minhash, packing, secret_scan, suffix_dedup, toxicity
+from tallyline.llm import (
+    bpe_automaton,
+    collocations,
+    exact_dedup,
+    html_extraction,
+    licence_scan,
+    line_dedup,
+    near_dedup,
+    order_minhash,
+    packing,
+    secret_scan,
+    suffix_dedup,
+    token_alignment,
+    toxicity,
+)
 from tallyline.sources.tables import read_table
 
 
@@ -79,3 +93,19 @@ def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document is long strings that occur elsewhere too, and a digest of the rest."""
     left = suffix_dedup.remove_repeats(read_table(spark, base, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, base, "pages").select("page_id", "url", "html")
+    return html_extraction.main_text(pages, html_extraction.fit_extractor(spark)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words stand together most notably."""
+    return collocations.collocations(read_table(spark, base, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.alignment_report(read_table(spark, base, "documents"))
