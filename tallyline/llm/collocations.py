@@ -10,6 +10,7 @@ and only phrases that are frequent in the whole corpus are extended further.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from tallyline.plans.workspace import scratch_path
 
 # Words after which a shard is closed; a language with fewer of them in a task has a smaller one.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 3_000_000
 # Bytes of text that are cut into words at a time.
 SLICE_BYTES = 4_000_000
 LONGEST = 5
+# Spark writes no table with more.
+MOST_BUCKETS = 100_000
 # Stands in a shard wherever no phrase may continue.
 BREAK = "\n"
 BREAKS = r"[.,;:!?\x0A-\x0D]+"
@@ -140,17 +143,21 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
     spark = docs.sparkSession
     folder = scratch_path(spark, "phrases")
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts.mapInArrow(index_shards, INDEX).write.option("compression", "zstd").parquet(f"{folder}/index")
-    shards = spark.read.parquet(f"{folder}/index")
+    # Shards stay where they are when intervals are joined to them: in buckets, about one for each task.
+    table = f"phrase_index_{uuid.uuid4().hex}"
+    written = texts.mapInArrow(index_shards, INDEX).write.option("compression", "zstd").option("path", f"{folder}/index")
+    buckets = max(1, min(texts.rdd.getNumPartitions(), MOST_BUCKETS))
+    written.bucketBy(buckets, "shard").saveAsTable(table)
+    shards = spark.table(table)
     words = shards.select("shard", "lang", F.inline(F.arrays_zip("words", "starts", "sizes"))).toDF("shard", "lang", "word", "start", "size")
     words = words.filter(F.col("word") != BREAK)
-    totals = words.groupBy("lang").agg(F.sum("size").alias("n"))
+    words.groupBy("lang").agg(F.sum("size").alias("n")).write.parquet(f"{folder}/totals")
 
     places = frequent(words, ["lang", "word"], least, f"{folder}/places-1")
     known = places.dropDuplicates(["name"]).select("name", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("n").alias("heads"), F.array("n").alias("tails"))
     phrases = None
     for size in range(2, LONGEST + 1):
-        intervals = places.groupBy("shard").agg(F.collect_list(F.struct("start", "size", "name")).alias("known"))
+        intervals = places.repartition(buckets, "shard").groupBy("shard").agg(F.collect_list(F.struct("start", "size", "name")).alias("known"))
         longer = shards.select("shard", "bwt").join(intervals, "shard").select("shard", "bwt", "known").mapInArrow(extend_shards, EXTENSIONS)
         places = frequent(longer, ["prefix", "suffix"], least, f"{folder}/places-{size}")
         begin = known.select(F.col("name").alias("prefix"), "lang", F.col("phrase").alias("begin"), "heads")
@@ -167,7 +174,9 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
         )
         known = spark.read.parquet(f"{folder}/phrases-{size}")
         phrases = known if phrases is None else phrases.unionByName(known)
-    return phrases.drop("last"), totals
+    # Only the entry in the catalogue goes; the files lie in the checkpoint folder.
+    spark.sql(f"DROP TABLE {table}")
+    return phrases.drop("last"), spark.read.parquet(f"{folder}/totals")
 
 
 def collocations(docs: DataFrame, least: int = 100, most: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
