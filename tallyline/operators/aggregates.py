@@ -316,11 +316,80 @@ def summary_rollup(detail: DataFrame) -> DataFrame:
     )
 
 
-def under_two_min_parts(detail: DataFrame, limit_sec: int = 120) -> DataFrame:
-    """Mean row abandonment rate of intervals waiting ``limit_sec`` or less, and their count."""
-    short = F.col("waiting_time_sec") <= limit_sec
-    cents = F.when(short, F.col("abandon_rate_pct")).try_cast("decimal(20,2)")
-    parts = detail.agg(F.sum(cents).alias("_s"), F.count(cents).alias("_n"), F.count_if(short).alias("under_two_min_rows"))
-    return parts.select(
-        mean_half_up(F.col("_s"), F.col("_n"), 2, cents=True).alias("under_two_min_rate"), "under_two_min_rows"
+def pair_sums(x: str = "waiting_time_sec", y: str = "abandoned") -> list[Column]:
+    """Count, sums and products of the complete (x, y) pairs; whole numbers, so they are exact and can be added up."""
+    pair = F.col(x).isNotNull() & F.col(y).isNotNull()
+    whole = lambda c: F.when(pair, F.col(c)).cast("long")
+    return [
+        F.count_if(pair).alias("_pairs"),
+        F.sum(whole(x)).alias("_x"),
+        F.sum(whole(y)).alias("_y"),
+        *(F.sum((whole(a) * whole(b)).cast("decimal(20,0)")).cast("decimal(38,0)").alias(f"_{n}") for n, a, b in (("xx", x, x), ("yy", y, y), ("xy", x, y))),
+    ]
+
+
+def correlation_of_sums(sums: str = "") -> Column:
+    """Pearson r from ``pair_sums``, NULL for fewer than two pairs or zero variance."""
+    col = lambda name: F.col(f"{sums}_{name}")
+    exact = lambda c: c.cast("decimal(38,0)")
+
+    def spread(a: str, b: str, product: str) -> Column:
+        """n * sum(ab) - sum(a) * sum(b): exact, or in doubles if that takes over 38 digits."""
+        n, first, second, both = col("pairs"), col(a), col(b), col(product)
+        whole = F.try_subtract(F.try_multiply(exact(n), exact(both)), F.try_multiply(exact(first), exact(second)))
+        return F.coalesce(whole.cast("double"), n.cast("double") * both.cast("double") - first.cast("double") * second.cast("double"))
+
+    xs, ys = spread("x", "x", "xx"), spread("y", "y", "yy")
+    return round_to(F.when((xs > 0) & (ys > 0), spread("x", "y", "xy") / (F.sqrt(xs) * F.sqrt(ys))), 3)
+
+
+def band_findings(detail: DataFrame, limit_sec: int = 120) -> DataFrame:
+    """What the report says about waiting, in one row from one pass over the records.
+
+    ``last_band`` and ``last_band_rate`` are those of the last band present, ``wait_abandon_corr`` covers all records,
+    and ``under_two_min_rate`` and ``under_two_min_rows`` those waiting ``limit_sec`` or less, which must be the bound of a band.
+    Each band's sums are added up for the whole; without records the row is all NULL but for the count of 0.
+    """
+    cents = F.col("abandon_rate_pct").try_cast("decimal(20,2)")
+    bands = detail.groupBy("wait_band").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(cents).alias("rate_sum"), F.count(cents).alias("rate_n"),
+        F.max("waiting_time_sec").alias("longest"), *pair_sums(),
+    )
+    short = F.col("longest") <= limit_sec
+    last = F.max_by(F.struct("wait_band", "rate_sum", "rate_n"), band_rank(F.col("wait_band")))
+    whole = bands.agg(
+        last.alias("last"),
+        F.sum(F.when(short, F.col("rate_sum"))).alias("short_sum"),
+        F.sum(F.when(short, F.col("rate_n"))).alias("short_n"),
+        F.coalesce(F.sum(F.when(short, F.col("rows"))), F.lit(0)).alias("under_two_min_rows"),
+        *(F.sum(c).cast("decimal(38,0)").alias(c) for c in ("_pairs", "_x", "_y", "_xx", "_yy", "_xy")),
+    )
+    return whole.select(
+        F.col("last.wait_band").alias("last_band"),
+        mean_half_up(F.col("last.rate_sum"), F.col("last.rate_n"), 2, cents=True).alias("last_band_rate"),
+        correlation_of_sums().alias("wait_abandon_corr"),
+        mean_half_up(F.col("short_sum"), F.col("short_n"), 2, cents=True).alias("under_two_min_rate"),
+        "under_two_min_rows",
+    )
+
+
+def handle_workload(detail: DataFrame) -> DataFrame:
+    """Hours of agent work that answered calls caused per centre and queue, and in the heaviest single record.
+
+    A record's work is its answered calls times the mean handle time; it is unknown where either is. ``call_aht_sec``
+    is the mean handle time per call, not per record.
+    """
+    work = F.col("answered").cast("long") * F.col("aht_sec")
+    answered = lambda chosen: F.coalesce(F.sum(F.when(chosen, F.col("answered"))), F.lit(0))
+    queues = detail.groupBy("center", "queue").agg(
+        answered(F.col("aht_sec").isNotNull()).alias("timed_calls"),
+        answered(F.col("aht_sec").isNull()).alias("untimed_calls"),
+        F.sum(work.cast("decimal(20,0)")).cast("double").alias("_work"),
+        F.max(work).cast("double").alias("_most"),
+    )
+    return queues.select(
+        "center", "queue", "timed_calls", "untimed_calls",
+        (F.col("_work") / 3600).alias("handle_hours"),
+        (F.col("_most") / 3600).alias("peak_hours"),
+        F.try_divide(F.col("_work"), F.col("timed_calls").cast("double")).alias("call_aht_sec"),
     )

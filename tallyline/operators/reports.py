@@ -89,16 +89,12 @@ def wait_abandon_points(detail: DataFrame) -> DataFrame:
 
 
 def wait_abandon_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Sample of complete (wait, abandoned) pairs, chosen by a hash of the record and the seed.
+    """Sample of complete (wait, abandoned) pairs, each kept or not by itself, equal records too.
 
-    It does not depend on how the table is split; identical records are in it together.
+    The same seed gives the same sample as long as the table is stored and split the same way.
     """
-    chosen = F.pmod(F.xxhash64(F.lit(seed), *detail.columns), F.lit(1_000_000)) < fraction * 1_000_000
-    return (
-        detail.where(F.col("waiting_time_sec").isNotNull() & F.col("abandoned").isNotNull())
-        .where(chosen)
-        .select(F.col("waiting_time_sec").alias("wait_sec"), "abandoned")
-    )
+    pairs = detail.select(F.col("waiting_time_sec").alias("wait_sec"), "abandoned")
+    return pairs.sample(fraction, seed).dropna()
 
 
 # ---- top-k ---------------------------------------------------------------------------------
@@ -254,19 +250,19 @@ def last_band(segments: DataFrame) -> DataFrame:
     )
 
 
-def key_finding(segments: DataFrame, summary: DataFrame) -> DataFrame:
-    """Last band's mean abandonment next to the overall wait-abandonment correlation."""
-    last = last_band(segments)
-    rate = F.col("abandon_rate_avg")
+def finding_columns() -> list[Column]:
+    """The key finding from ``last_band``, ``last_band_rate`` and ``wait_abandon_corr``."""
+    rate = F.col("last_band_rate")
     text = F.when(rate.isNull(), F.lit(EM_DASH)).otherwise(
         F.concat(F.regexp_replace(F.format_number(rate, 1), ",", ""), F.lit("%"))
     )
-    return last.crossJoin(F.broadcast(summary.select("wait_abandon_corr"))).select(
-        F.col("wait_band").alias("last_band"),
-        rate.alias("last_band_rate"),
-        text.alias("last_band_rate_text"),
-        "wait_abandon_corr",
-    )
+    return [F.col("last_band"), rate, text.alias("last_band_rate_text"), F.col("wait_abandon_corr")]
+
+
+def key_finding(segments: DataFrame, summary: DataFrame) -> DataFrame:
+    """Last band's mean abandonment next to the overall wait-abandonment correlation."""
+    last = last_band(segments).select(F.col("wait_band").alias("last_band"), F.col("abandon_rate_avg").alias("last_band_rate"))
+    return last.crossJoin(F.broadcast(summary.select("wait_abandon_corr"))).select(*finding_columns())
 
 
 def band_share(detail: DataFrame, scale: DataFrame, key: str | Sequence[str] = "center") -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import aggregates, reports
+from tallyline.operators import aggregates, deliveries, reports
 from tallyline.operators.detail import build_detail
 from tallyline.operators.quality import clean_rows, quarantined
+from tallyline.plans.versions import new_version, publish, read_current
 from tallyline.sources.tables import write_dataset
 
 
@@ -31,19 +32,39 @@ def manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
 def run_batch(spark: SparkSession, raw: DataFrame, out_dir: str, detail_files: int | None = None) -> DataFrame:
     """Type all records, write detail, one-row summary and band segments; return a manifest.
 
-    Each dataset replaces earlier output at ``out_dir/<name>``. The summary and segments are
-    computed from the written detail, not from a cached copy: reading the columnar detail
-    back is pruned to the columns each aggregate needs, the lineage to the raw text is cut,
-    and a rerun rebuilds all three from scratch (never doubled, never partial).
+    The three datasets replace earlier output in ``out_dir`` together, with one last write (``read_current``
+    finds them). The summary and segments are computed from the written detail, not from a cached copy: reading
+    the columnar detail back is pruned to the columns each aggregate needs, and the lineage to the raw text is cut.
     """
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("detail", "summary", "segments")}
+    version = new_version(out_dir)
+    paths = {name: f"{version}/{name}" for name in ("detail", "summary", "segments")}
     write_dataset(build_detail(raw), paths["detail"], files=detail_files)
     detail = spark.read.parquet(paths["detail"])
     write_dataset(aggregates.summarize(detail), paths["summary"], files=1)
     write_dataset(aggregates.segment(detail).orderBy("band_rank"), paths["segments"], files=1)
+    publish(spark, version)
     return manifest(spark, paths)
 
 
+def run_current_batch(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """The batch job without double counting; returns the published summary after an account of all rows.
+
+    Rows of deliveries that a later one replaced are superseded; of rows equal in all columns, all but one are
+    repeated; the job runs over the rest. Every row is counted once:
+    ``input_rows = superseded_rows + repeated_rows + intervals``.
+    """
+    files = deliveries.deliveries(raw)
+    latest = deliveries.latest_deliveries(files).select("export_file", F.lit(True).alias("latest"))
+    lines = files.join(latest, "export_file", "left").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.sum(F.when(F.col("latest").isNull(), F.col("lines"))), F.lit(0)).alias("superseded_rows"),
+    )
+    run_batch(spark, deliveries.current_rows(raw), out_dir)
+    summary = read_current(spark, out_dir, "summary")
+    repeated = (F.col("input_rows") - F.col("superseded_rows") - F.col("intervals")).alias("repeated_rows")
+    return aggregates.assemble_row(lines, summary).select("input_rows", "superseded_rows", repeated, *summary.columns)
+
+
 REPORT_DATASETS = (
     "kpi_cards",
     "header_totals",
@@ -76,9 +97,7 @@ def write_reports(spark: SparkSession, batch_dir: str, scale: DataFrame, out_dir
     Only the volume series grows with the input; it keeps one file per partition. The other
     datasets are a few rows each and are written as one file.
     """
-    detail = spark.read.parquet(f"{batch_dir}/detail")
-    summary = spark.read.parquet(f"{batch_dir}/summary")
-    segments = spark.read.parquet(f"{batch_dir}/segments")
+    detail, summary, segments = (read_current(spark, batch_dir, name) for name in ("detail", "summary", "segments"))
     paths = {}
     for name, df in report_frames(detail, summary, segments, scale).items():
         paths[name] = f"{out_dir.rstrip('/')}/{name}"
@@ -106,6 +125,6 @@ def register_views(spark: SparkSession, batch_dir: str, prefix: str = "") -> lis
     names = []
     for name in ("detail", "summary", "segments"):
         view = f"{prefix}{name}"
-        spark.read.parquet(f"{batch_dir.rstrip('/')}/{name}").createOrReplaceTempView(view)
+        read_current(spark, batch_dir, name).createOrReplaceTempView(view)
         names.append(view)
     return names

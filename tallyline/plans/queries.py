@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import hms_to_seconds, percent_to_double, to_int
-from tallyline.operators import aggregates, deliveries, quality, reports
+from tallyline.operators import aggregates, deliveries, findings, quality, reports, series
 from tallyline.operators.bands import band_from_scale
 from tallyline.operators.detail import COUNT_COLUMNS, DURATION_COLUMNS, PERCENT_COLUMNS, build_detail
 from tallyline.plans import batch, upserts
+from tallyline.plans.versions import read_current
 from tallyline.plans.workspace import scratch_path
 from tallyline.sources import exports as csv
 from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_wait_bands, table_path, write_dataset
@@ -188,11 +189,39 @@ def count_consistency(spark: SparkSession, base: str) -> DataFrame:
 
 def under_two_min_rate(spark: SparkSession, base: str) -> DataFrame:
     """Mean abandonment of records waiting two minutes or less, beside the last band's rate."""
-    detail = _detail(spark, base)
-    last = reports.last_band(aggregates.segment(detail)).select(
-        F.col("wait_band").alias("last_band"), F.col("abandon_rate_avg").alias("last_band_rate")
-    )
-    return aggregates.under_two_min_parts(detail).join(F.broadcast(last), how="left")
+    found = aggregates.band_findings(_detail(spark, base))
+    return found.select("under_two_min_rate", "under_two_min_rows", "last_band", "last_band_rate")
+
+
+def handle_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of agent work per centre and queue over the latest deliveries, no record counted twice."""
+    return aggregates.handle_workload(build_detail(deliveries.current_rows(read_intervals(spark, base))))
+
+
+# ---- the report's claims ---------------------------------------------------------------------
+
+
+def collapse_point(spark: SparkSession, base: str) -> DataFrame:
+    """The waiting time beyond which abandonment jumps, as the records have it."""
+    return findings.collapse_point(_detail(spark, base))
+
+
+def abandon_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How much waiting, volume, answer speed, talk time and service level each weigh in abandoned calls."""
+    return findings.abandon_drivers(_detail(spark, base))
+
+
+# ---- days within export files ----------------------------------------------------------------
+
+
+def rolling_week_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-day abandonment rate per file and day, with its change on the week before."""
+    return series.rolling_week_rates(build_detail(read_intervals(spark, base).dropDuplicates()))
+
+
+def incoming_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming calls forecast for each file's next seven days, and for its last seven as a test."""
+    return series.incoming_forecast(_detail(spark, base))
 
 
 def wait_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -250,8 +279,8 @@ def last_band(spark: SparkSession, base: str) -> DataFrame:
 
 def key_finding(spark: SparkSession, base: str) -> DataFrame:
     """Last band's abandonment beside the overall wait-abandonment correlation."""
-    detail = _detail(spark, base)
-    return reports.key_finding(aggregates.segment(detail), aggregates.summarize(detail))
+    found = aggregates.band_findings(_detail(spark, base))
+    return found.where(F.col("last_band").isNotNull()).select(*reports.finding_columns())
 
 
 def trend_line(spark: SparkSession, base: str) -> DataFrame:
@@ -332,6 +361,11 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.redelivered_files(read_intervals(spark, base))
 
 
+def delivery_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that each redelivery added, removed or left alone, and how total incoming calls moved."""
+    return deliveries.delivery_changes(read_intervals(spark, base))
+
+
 DETAIL_WITH_BASE = (
     "center",
     "queue",
@@ -384,7 +418,12 @@ def batch_run_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Run the batch job and return the band segments read back from storage."""
     out = scratch_path(spark, "kpi-batch")
     batch.run_batch(spark, read_intervals(spark, base), out)
-    return spark.read.parquet(f"{out}/segments")
+    return read_current(spark, out, "segments")
+
+
+def current_kpi_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Run the batch job over latest deliveries and distinct records; the summary with an account of all rows."""
+    return batch.run_current_batch(spark, read_intervals(spark, base), scratch_path(spark, "current-kpi-batch"))
 
 
 def report_datasets(spark: SparkSession, base: str) -> DataFrame:

@@ -360,6 +360,18 @@ INTERVAL_CSV_ROUNDTRIP_SQL = f"SELECT {RAW_COLUMNS} FROM call_intervals"
 
 DISTINCT_INTERVALS_SQL = f"SELECT {RAW_COLUMNS}, count(*) AS copies FROM call_intervals GROUP BY ALL"
 
+COLUMN_KINDS = (
+    ("index_no", "count"),
+    ("incoming_calls", "count"),
+    ("answered_calls", "count"),
+    ("abandoned_calls", "count"),
+    ("answer_speed_avg", "duration"),
+    ("talk_duration_avg", "duration"),
+    ("waiting_time_avg", "duration"),
+    ("answer_rate", "percent"),
+    ("service_level_20s", "percent"),
+)
+
 BASE_FILE = "regexp_replace(export_file, '_resent(\\.csv)\\z', '\\1')"
 
 REDELIVERED_FILES_SQL = f"""WITH files AS (
@@ -382,20 +394,75 @@ FROM detail WHERE export_file IN (SELECT export_file FROM winners)"""
 
 LATEST_DELIVERY_STREAM_SQL = LATEST_DELIVERY_DETAIL_SQL
 
+LATEST_FILES = f"""SELECT arg_max(export_file, (received_at, export_file)) AS export_file FROM (
+    SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at FROM call_intervals GROUP BY export_file)
+  GROUP BY base_file"""
+
+CURRENT_DETAIL_CTE = f"kept AS (SELECT DISTINCT * FROM call_intervals WHERE export_file IN ({LATEST_FILES})), {DETAIL_CTE}".replace(
+    "FROM call_intervals\n), detail", "FROM kept\n), detail"
+)
+
+CURRENT_KPI_BATCH_SQL = f"""WITH {CURRENT_DETAIL_CTE}, every AS (
+  SELECT count(*) AS input_rows, count(*) FILTER (WHERE export_file NOT IN ({LATEST_FILES})) AS superseded_rows FROM call_intervals),
+summary AS (SELECT {SUMMARY_SELECT} FROM detail)
+SELECT input_rows, superseded_rows, input_rows - superseded_rows - intervals AS repeated_rows, summary.* FROM every, summary"""
+
+HANDLE_WORKLOAD_SQL = f"""WITH {CURRENT_DETAIL_CTE}
+SELECT center, queue,
+  CAST(coalesce(sum(answered) FILTER (WHERE aht_sec IS NOT NULL), 0) AS BIGINT) AS timed_calls,
+  CAST(coalesce(sum(answered) FILTER (WHERE aht_sec IS NULL), 0) AS BIGINT) AS untimed_calls,
+  sum(CAST(answered AS BIGINT) * aht_sec) / 3600.0 AS handle_hours,
+  max(CAST(answered AS BIGINT) * aht_sec) / 3600.0 AS peak_hours,
+  sum(CAST(answered AS BIGINT) * aht_sec) / nullif(sum(answered) FILTER (WHERE aht_sec IS NOT NULL), 0) AS call_aht_sec
+FROM detail GROUP BY center, queue"""
+
+# Every copy of a line is numbered, so that the multisets of lines can be compared as sets.
+DELIVERY_CHANGES_SQL = f"""WITH files AS (
+  SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at FROM call_intervals GROUP BY export_file),
+pairs AS (
+  SELECT base_file, export_file, lag(export_file) OVER (PARTITION BY base_file ORDER BY received_at, export_file) AS previous_file FROM files),
+lines AS (
+  SELECT export_file, {_count('incoming_calls')} AS incoming, row({', '.join(c for c, _ in COLUMN_KINDS)}) AS line,
+         row_number() OVER (PARTITION BY export_file, line) AS copy
+  FROM call_intervals),
+newer AS (SELECT p.*, line, copy, incoming FROM pairs p JOIN lines USING (export_file) WHERE previous_file IS NOT NULL),
+older AS (SELECT p.*, line, copy, incoming FROM pairs p JOIN lines l ON l.export_file = p.previous_file)
+SELECT coalesce(n.base_file, o.base_file) AS base_file, coalesce(n.export_file, o.export_file) AS export_file,
+  coalesce(n.previous_file, o.previous_file) AS previous_file,
+  count(*) FILTER (WHERE n.copy IS NOT NULL AND o.copy IS NOT NULL) AS unchanged,
+  count(*) FILTER (WHERE o.copy IS NULL) AS added, count(*) FILTER (WHERE n.copy IS NULL) AS removed,
+  CAST(sum(coalesce(n.incoming, 0)) - sum(coalesce(o.incoming, 0)) AS BIGINT) AS incoming_change
+FROM newer n FULL JOIN older o ON n.export_file = o.export_file AND n.line IS NOT DISTINCT FROM o.line AND n.copy = o.copy
+GROUP BY ALL"""
+
+ROLLING_WEEK_RATES_SQL = f"""WITH kept AS (SELECT DISTINCT * FROM call_intervals), {DETAIL_CTE},
+days AS (
+  SELECT export_file, interval_no, sum(incoming) AS i, sum(abandoned) AS a FROM detail WHERE interval_no IS NOT NULL GROUP BY ALL),
+weeks AS (
+  SELECT d.export_file, d.interval_no, CAST(count(*) AS INTEGER) AS days, CAST(sum(w.i) AS BIGINT) AS incoming, CAST(sum(w.a) AS BIGINT) AS abandoned
+  FROM days d JOIN days w ON w.export_file = d.export_file AND CAST(d.interval_no AS BIGINT) - w.interval_no BETWEEN 0 AND 6
+  GROUP BY ALL),
+rated AS (SELECT *, {_ratio('abandoned', 'incoming', 2, 100)} AS abandon_rate FROM weeks)
+SELECT r.*, round(r.abandon_rate - b.abandon_rate, 2) AS rate_change
+FROM rated r LEFT JOIN rated b ON b.export_file = r.export_file AND b.interval_no = CAST(r.interval_no AS BIGINT) - 7""".replace(
+    "FROM call_intervals\n), detail", "FROM kept\n), detail"
+)
+
+# All cuts are tried one by one.
+COLLAPSE_POINT_SQL = f"""WITH {DETAIL_CTE},
+used AS (SELECT waiting_time_sec AS w, abandon_rate_pct AS r FROM detail WHERE w IS NOT NULL AND r IS NOT NULL),
+waits AS (SELECT w, count(*) AS n, sum(r) AS s FROM used GROUP BY w),
+cuts AS (
+  SELECT c.w, sum(x.n) FILTER (WHERE x.w <= c.w) AS n1, sum(x.s) FILTER (WHERE x.w <= c.w) AS s1,
+         sum(x.n) FILTER (WHERE x.w > c.w) AS n2, sum(x.s) FILTER (WHERE x.w > c.w) AS s2
+  FROM waits c, waits x GROUP BY c.w HAVING n2 > 0),
+best AS (SELECT * FROM cuts ORDER BY round(s1 * s1 / n1 + s2 * s2 / n2, 4) DESC, w LIMIT 1)
+SELECT w AS collapse_sec, s1 / n1 AS rate_up_to, s2 / n2 AS rate_beyond, CAST(n1 AS BIGINT) AS rows_up_to, CAST(n2 AS BIGINT) AS rows_beyond
+FROM (SELECT 1) LEFT JOIN best ON true"""
+
 QUEUES_APPROX_SQL = """SELECT center, count(*) AS rows, count(DISTINCT queue) AS queues, count(DISTINCT export_file) AS files
 FROM call_intervals GROUP BY center"""
 
-COLUMN_KINDS = (
-    ("index_no", "count"),
-    ("incoming_calls", "count"),
-    ("answered_calls", "count"),
-    ("abandoned_calls", "count"),
-    ("answer_speed_avg", "duration"),
-    ("talk_duration_avg", "duration"),
-    ("waiting_time_avg", "duration"),
-    ("answer_rate", "percent"),
-    ("service_level_20s", "percent"),
-)
 _PARSE = {"count": _count, "duration": _hms, "percent": _pct}
 
 

@@ -12,8 +12,6 @@ costs what its own batch costs, whatever the size of the table.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
@@ -22,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.deliveries import base_file
 from tallyline.operators.detail import build_detail
+from tallyline.plans.versions import stamp
 
 
 def _append(spark: SparkSession, detail: DataFrame, target: str) -> None:
-    # Later loads have greater names.
-    load = f"at-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    load = stamp()
     rows = f"{target}/rows/load={load}"
     detail.write.parquet(rows)
     files = spark.read.parquet(rows).groupBy("export_file").agg(F.max("received_at").alias("received_at"))

@@ -79,14 +79,15 @@ def test_batch_rerun_replaces_output(spark, tmp_dir):
     import glob
 
     from tallyline.plans.batch import run_batch
+    from tallyline.plans.versions import current_version, read_current
 
     raw = read_intervals(spark, data_dir("odd"))
     first = sorted(map(tuple, run_batch(spark, raw, f"{tmp_dir}/run").collect()))
     second = sorted(map(tuple, run_batch(spark, raw, f"{tmp_dir}/run").collect()))
     assert first == second and dict(first)["detail"] == raw.count() and dict(first)["summary"] == 1
     for small in ("summary", "segments"):
-        assert len(glob.glob(f"{tmp_dir}/run/{small}/part-*.parquet")) == 1
-    seg = spark.read.parquet(f"{tmp_dir}/run/segments")
+        assert len(glob.glob(f"{current_version(spark, tmp_dir + '/run')}/{small}/part-*.parquet")) == 1
+    seg = read_current(spark, f"{tmp_dir}/run", "segments")
     assert not diff_rows([tuple(r) for r in seg.collect()], [tuple(r) for r in aggregates.segment(build_detail(raw)).collect()])
 
 

@@ -72,9 +72,9 @@ def test_csv_stream_ingests_accepted_files_once(spark, tmp_dir):
     names = [r.file_name for r in exports.select("file_name").orderBy("received_at").collect()]
     folder, target, ckpt = f"{tmp_dir}/drop", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     half = len(names) // 2
-    csv.write_export_files(exports.where(F.col("file_name").isin(names[:half])), folder, mode="append")
+    csv.write_export_files(exports.where(F.col("file_name").isin(names[:half])), folder)
     jobs.csv_detail_stream(csv.stream_export_files(spark, folder), target, ckpt).awaitTermination()
-    csv.write_export_files(exports.where(F.col("file_name").isin(names[half:])), folder, mode="append")
+    csv.write_export_files(exports.where(F.col("file_name").isin(names[half:])), folder)
     jobs.csv_detail_stream(csv.stream_export_files(spark, folder), target, ckpt).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(target).collect()]
     batch_files = csv.read_export_files(spark, folder)
