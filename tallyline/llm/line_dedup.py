@@ -1,6 +1,6 @@
 """Passages that repeat across documents: lines are normalised, hashed and grouped over the whole corpus.
 
-The earliest occurrence of a passage stays and the others are removed. Occurrences are first grouped
+The earliest occurrence of a passage stays and the others can be removed. Occurrences are first grouped
 within shares of the corpus and then across these, and the decision goes back the same way, so a
 passage in every document is spread over the shares.
 """
@@ -18,10 +18,9 @@ from pyspark.sql.functions import arrow_udf
 from tallyline.llm.secret_scan import redact
 from tallyline.plans.workspace import checkpoint_root
 
-# Neighbouring repeated lines go if they have this many words together.
-LEAST_WORDS = 50
-# A line goes by itself from this many words on; shorter ones repeat by chance or as headings.
-LINE_WORDS = 5
+# Words from which on repeated lines that stand next to each other are a passage; less repeats by chance or as a heading.
+# A passage whose first and last line are shared in part only is found by the lines between them.
+LEAST_WORDS = 20
 SHARES = 256
 WORD = re.compile(r"[^\W_]+")
 PASSAGES = "array<struct<start:int,end:int,place:int,words:int,digest:binary>>"
@@ -64,16 +63,19 @@ def passages(text: str, separator: str, least_words: int) -> list[dict]:
 
 
 def repeated_passages(
-    docs: DataFrame, separator: str = "\n", least_words: int = LEAST_WORDS, line_words: int = LINE_WORDS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, separator: str = "\n", least_words: int = LEAST_WORDS, widespread: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per passage to remove: ``doc_id, start, end, keep_id, keep_start, copies``.
-
-    Offsets are code points of the original text. The occurrence with the smallest id and then offset stays
-    (``keep_id, keep_start``; a NULL id comes last), also if a text repeats its own lines. ``copies`` counts
-    all occurrences. Lines go if they have ``line_words`` words, or ``least_words`` together with lines that
-    are next to them elsewhere, too. Paragraphs of that size are compared as well, however they are broken into lines, so passages may
-    overlap. With ``separator="\\n\\n"`` the units are paragraphs only. NULL and empty texts have no
-    passages. Rows that repeat an id and its text are the same document: what stays in one stays in all.
+    """One row per unit of each repeated passage: ``doc_id, start, end, keep_id, keep_start, copies, kept``.
+
+    Offsets are code points of the original text. ``kept`` marks the occurrence that stays, the one with the smallest
+    id and then offset (``keep_id, keep_start``; a NULL id comes last), also if a text repeats its own lines. ``copies``
+    counts all occurrences. Repeated lines are listed if they have ``least_words`` together with lines that are next
+    to them elsewhere, too; with ``widespread``, so are shorter lines that occur that often. Paragraphs of ``least_words``
+    are compared as well, however they are broken into lines, so passages may overlap. With
+    ``separator="\\n\\n"`` the units are paragraphs only.
+
+    NULL and empty texts have no passages, and an empty table gives no rows. Rows that repeat an id and its text are the
+    same document: what stays in one stays in all. Other columns are not read.
     """
     checkpoint_root(docs.sparkSession)
 
@@ -86,8 +88,9 @@ def repeated_passages(
     found = rows.select("row", "doc_id", F.inline(cut("text"))).withColumnRenamed("place", "number").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "start")
     found = found.withColumns({"place": place, "share": F.pmod(F.xxhash64("doc_id", "start"), F.lit(SHARES))})
-    shares = found.groupBy("digest", "share").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    repeated = shares.groupBy("digest").agg(F.min("first").alias("keep"), F.sum("n").alias("copies")).filter("copies > 1")
+    shares = found.groupBy("digest", "share").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("n"))
+    places = shares.groupBy("digest").agg(F.min("first").alias("keep"), F.max("last").alias("last"), F.sum("n").alias("copies"))
+    repeated = places.filter(~F.col("keep").eqNullSafe(F.col("last"))).drop("last")
     # The number less the rank among the repeated units of a row is the same for neighbours only.
     run = F.col("number") - F.row_number().over(Window.partitionBy("row").orderBy("number"))
     together = F.sum("words").over(Window.partitionBy("row", "run"))
@@ -95,15 +98,17 @@ def repeated_passages(
         found.join(shares.select("digest", "share").join(repeated, "digest"), ["digest", "share"])
         .withColumn("run", run)
         .withColumn("together", together)
-        .filter((F.col("words") >= line_words) | ((F.col("words") > 0) & (F.col("together") >= least_words)))
-        .filter(~F.col("place").eqNullSafe(F.col("keep")))
-        .select("doc_id", "start", "end", F.col("keep.doc_id").alias("keep_id"), F.col("keep.start").alias("keep_start"), "copies")
+        .filter((F.col("words") > 0) & ((F.col("together") >= least_words) | (F.lit(widespread is not None) & (F.col("copies") >= (widespread or 0)))))
+        .select(
+            "doc_id", "start", "end", F.col("keep.doc_id").alias("keep_id"), F.col("keep.start").alias("keep_start"), "copies",
+            F.col("place").eqNullSafe(F.col("keep")).alias("kept"),
+        )
     )
 
 
 def remove_passages(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without the passages in ``repeats``; ``removed_spans`` keeps their original offsets."""
-    spans = repeats.groupBy(F.col("doc_id").alias(id_col)).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+    """The documents without the passages in ``repeats`` that don't stay; ``removed_spans`` keeps their original offsets."""
+    spans = repeats.filter(~F.col("kept")).groupBy(F.col("doc_id").alias(id_col)).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
     joined = docs.drop("removed_spans").join(spans, id_col, "left")
     text = F.when(F.col("removed_spans").isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col("removed_spans"), ""))
     return joined.withColumn(text_col, text)

@@ -34,13 +34,13 @@ WINDOW = 20
 HEX_BITS = 3.1
 MIXED_BITS = 3.8
 
-# Harmless strings that look random: UUIDs, placeholders, counted-up alphabets and paths of words.
+# Harmless strings that look random: UUIDs and paths of words. No repeat gives anything back, so long strings don't overflow the stack.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"(?i)example|sample|placeholder|dummy|xxxx",
-    r"(?i)0123456789|abcdefghij",
-    r"^/?([a-z]+[0-9]*[/_-])+[a-z]*[0-9]*$",
+    r"^/?(?:[a-z]+[0-9]*[/_-])++[a-z]*[0-9]*$",
 )
+# What makes the random-looking part of a string harmless: placeholders and counted-up alphabets.
+MADE_UP = r"(?i)example|sample|placeholder|dummy|xxxx|0123456789|abcdefghij"
 
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -127,7 +127,8 @@ def random_part(match: Column) -> Column:
         F.sequence(F.lit(0), F.length(match) - 1), start, judge, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"))
     )
     harmless = reduce(or_, (match.rlike(allowed) for allowed in ALLOWED))
-    return F.when(~harmless, F.get(F.filter(F.array(covered), lambda c: c["first"].isNotNull()), F.lit(0)))
+    made_up = lambda c: F.substring(match, c["first"] + 1, c["last"] - c["first"]).rlike(MADE_UP)
+    return F.when(~harmless, F.get(F.filter(F.array(covered), lambda c: c["first"].isNotNull() & ~made_up(c)), F.lit(0)))
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -73,3 +73,12 @@ def test_redaction_masks_overlapping_spans_once(spark):
 
 def test_empty_table(spark):
     assert s.secret_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_paths_of_words_and_keys_beside_a_placeholder(spark):
+    # Made-up strings; the key is random and belongs to nobody.
+    key = "q7Zr2LmX9vTb4KwN8sYd3HfJ6gPc1RtU"
+    texts = ["a1-" * 30_000, f"/sample/path/to/some/more/words/{key}", "EXAMPLE0123456789abcdefghij0KEYx7", f"x {key} y", f"x {key} y", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.n_entropy for r in s.secret_report(docs).collect()}
+    assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 1, 5: 0}
