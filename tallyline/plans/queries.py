@@ -15,7 +15,7 @@ from tallyline.functions.parsing import hms_to_seconds, percent_to_double, to_in
 from tallyline.operators import aggregates, deliveries, findings, quality, reports, series
 from tallyline.operators.bands import band_from_scale
 from tallyline.operators.detail import COUNT_COLUMNS, DURATION_COLUMNS, PERCENT_COLUMNS, build_detail
-from tallyline.plans import batch, upserts
+from tallyline.plans import batch, history, upserts
 from tallyline.plans.versions import read_current
 from tallyline.plans.workspace import scratch_path
 from tallyline.sources import exports as csv
@@ -392,15 +392,36 @@ DETAIL_WITH_BASE = (
 def latest_delivery_detail(spark: SparkSession, base: str) -> DataFrame:
     """Merge the deliveries into an upsert table one receipt year at a time, oldest first."""
     target = scratch_path(spark, "latest-delivery")
-    for deliveries_of_year in upserts.yearly_batches(read_intervals(spark, base)):
+    for deliveries_of_year in upserts.receipt_batches(read_intervals(spark, base)):
         upserts.merge_deliveries(spark, deliveries_of_year, target)
     return upserts.latest_rows(spark, target).select(*DETAIL_WITH_BASE)
 
 
+def detail_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Merge all deliveries, one receipt year after another, then compact the table; rows kept and dropped per base file."""
+    target = scratch_path(spark, "compaction")
+    raw = read_intervals(spark, base)
+    for deliveries_of_year in upserts.receipt_batches(raw):
+        upserts.merge_deliveries(spark, deliveries_of_year, target)
+    upserts.compact(spark, target)
+    upserts.remove_replaced(spark, target)
+    stored = spark.read.parquet(f"{target}/rows").groupBy("base_file", "export_file").agg(F.count(F.lit(1)).alias("stored_rows"))
+    received = deliveries.deliveries(raw).groupBy("base_file").agg(F.sum("lines").alias("lines"))
+    return stored.join(received, "base_file").select("base_file", "export_file", "stored_rows", (F.col("lines") - F.col("stored_rows")).alias("dropped_rows"))
+
+
+def kpi_history(spark: SparkSession, base: str) -> DataFrame:
+    """Load the deliveries month by month into running KPIs; what the report said after each month."""
+    target = scratch_path(spark, "kpi-history")
+    for deliveries_of_month in upserts.receipt_batches(read_intervals(spark, base), "month"):
+        history.load(spark, deliveries_of_month, target)
+    return read_current(spark, target, "history")
+
+
 def incremental_detail_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the records one receipt year at a time; the last year's load runs twice."""
     target = scratch_path(spark, "incremental-detail")
-    years = list(upserts.yearly_batches(read_intervals(spark, base)))
+    years = list(upserts.receipt_batches(read_intervals(spark, base)))
     for records in years + years[-1:]:
         upserts.load_new_files(spark, records, target)
     return upserts.loaded_rows(spark, target)

@@ -398,6 +398,25 @@ LATEST_FILES = f"""SELECT arg_max(export_file, (received_at, export_file)) AS ex
     SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at FROM call_intervals GROUP BY export_file)
   GROUP BY base_file"""
 
+DETAIL_COMPACTION_SQL = f"""WITH files AS (
+  SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at, count(*) AS lines FROM call_intervals GROUP BY export_file)
+SELECT base_file, arg_max(export_file, (received_at, export_file)) AS export_file,
+  arg_max(lines, (received_at, export_file)) AS stored_rows, CAST(sum(lines) - stored_rows AS BIGINT) AS dropped_rows
+FROM files GROUP BY base_file"""
+
+# For every month, the latest delivery that was there at its end.
+KPI_HISTORY_SQL = f"""WITH {DETAIL_CTE}, files AS (
+  SELECT export_file, {BASE_FILE} AS base_file, max(received_at) AS received_at, CAST(date_trunc('month', max(received_at)) AS DATE) AS month
+  FROM call_intervals GROUP BY export_file),
+months AS (
+  SELECT month, count(*) FILTER (WHERE month = first) AS new_files, count(*) FILTER (WHERE month > first) AS replaced_files
+  FROM (SELECT DISTINCT base_file, month, min(month) OVER (PARTITION BY base_file) AS first FROM files) GROUP BY month),
+standing AS (
+  SELECT m.month, arg_max(export_file, (received_at, export_file)) AS export_file
+  FROM months m JOIN files f ON f.month <= m.month GROUP BY m.month, base_file)
+SELECT month, any_value(new_files) AS new_files, any_value(replaced_files) AS replaced_files, {SUMMARY_SELECT}
+FROM standing JOIN months USING (month) JOIN detail USING (export_file) GROUP BY month"""
+
 CURRENT_DETAIL_CTE = f"kept AS (SELECT DISTINCT * FROM call_intervals WHERE export_file IN ({LATEST_FILES})), {DETAIL_CTE}".replace(
     "FROM call_intervals\n), detail", "FROM kept\n), detail"
 )

@@ -2,17 +2,18 @@
 
 Every load appends: it writes its typed rows to a folder of its own, then a list of the export files
 in it, and last one row that publishes the load. Readers use published loads only, so a load that
-stops halfway leaves nothing visible and is simply run again. Nothing is ever rewritten, so a load
+stops halfway leaves nothing visible and is simply run again. A load rewrites nothing, so it
 costs what its own batch costs, whatever the size of the table.
 
 * ``merge_deliveries`` and ``latest_rows``: upsert by base file. Readers leave out files of which a later
   delivery is there. Applying deliveries in any order, any number of times, gives the same content.
+* ``compact``: one new load takes the place of all earlier ones, without the rows of replaced deliveries.
 * ``load_new_files`` and ``loaded_rows``: loads that add only the export files not yet in the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,18 +24,30 @@ from tallyline.operators.detail import build_detail
 from tallyline.plans.versions import stamp
 
 
-def _append(spark: SparkSession, detail: DataFrame, target: str) -> None:
+PUBLISHED = "load string, replaces array<string>"
+# Folders of loads that this process wrote; it deletes no others.
+_written: set[str] = set()
+
+
+def _append(spark: SparkSession, detail: DataFrame, target: str, replaces: Sequence[str] = ()) -> None:
     load = stamp()
     rows = f"{target}/rows/load={load}"
+    _written.update((rows, f"{target}/files/load={load}"))
     detail.write.parquet(rows)
     files = spark.read.parquet(rows).groupBy("export_file").agg(F.max("received_at").alias("received_at"))
     files.write.parquet(f"{target}/files/load={load}")
-    spark.range(1).select(F.lit(load).alias("load")).coalesce(1).write.mode("append").parquet(f"{target}/published")
+    spark.createDataFrame([(load, list(replaces))], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{target}/published")
+
+
+def _current_loads(spark: SparkSession, target: str) -> DataFrame:
+    """The published loads that no later one replaces."""
+    published = spark.read.schema(PUBLISHED).parquet(f"{target}/published")
+    return published.select("load").join(published.select(F.explode("replaces").alias("load")), "load", "left_anti")
 
 
 def _published(spark: SparkSession, target: str, part: str) -> DataFrame:
-    """``rows`` or ``files`` of all published loads, with the ``load`` they came in."""
-    return spark.read.parquet(f"{target}/{part}").join(spark.read.parquet(f"{target}/published"), "load", "left_semi")
+    """``rows`` or ``files`` of all current loads, with the ``load`` they came in."""
+    return spark.read.parquet(f"{target}/{part}").join(_current_loads(spark, target), "load", "left_semi")
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
@@ -66,6 +79,35 @@ def latest_rows(spark: SparkSession, target: str) -> DataFrame:
     return _published(spark, target, "rows").join(old, superseded, "left_anti").drop("load")
 
 
+def compact(spark: SparkSession, target: str) -> None:
+    """Rewrite the table as one load that holds each base file's latest delivery only.
+
+    The new load and the end of the old ones become visible with the same last write. Until then, and if the
+    job stops, readers find the old loads; loads published meanwhile stay as they are.
+    """
+    replaced = [row.load for row in _current_loads(spark, target).collect()]
+    _append(spark, latest_rows(spark, target), target, replaces=replaced)
+
+
+def remove_replaced(spark: SparkSession, target: str) -> list[str]:
+    """Delete the folders of replaced loads that this process wrote; returns those that others wrote and that may go, too.
+
+    To be called once nobody reads the table as it was before it was compacted.
+    """
+    published = spark.read.schema(PUBLISHED).parquet(f"{target}/published")
+    replaced = [row[0] for row in published.select(F.explode("replaces")).distinct().collect()]
+    left = []
+    for folder in (f"{target}/{part}/load={load}" for load in replaced for part in ("files", "rows")):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if folder in _written:
+            system.delete(path, True)
+            _written.discard(folder)
+        elif system.exists(path):
+            left.append(folder)
+    return left
+
+
 def load_new_files(spark: SparkSession, raw_batch: DataFrame, target: str) -> None:
     """Append the export files of ``raw_batch`` (whole files) that the table at ``target`` does not hold yet."""
     batch = build_detail(raw_batch)
@@ -79,13 +121,16 @@ def load_new_files(spark: SparkSession, raw_batch: DataFrame, target: str) -> No
     _append(spark, batch, target)
 
 
-def yearly_batches(raw: DataFrame) -> Iterator[DataFrame]:
-    """The records by year of receipt, oldest first; one empty batch if there are none.
+def receipt_batches(raw: DataFrame, period: str = "year") -> Iterator[DataFrame]:
+    """The records by year or month of receipt, oldest first; one empty batch if there are none.
 
-    A file received over the turn of a year belongs whole to the later one.
+    A file received over the turn of a period belongs whole to the later one.
     """
-    files = raw.groupBy(F.col("export_file").alias("file")).agg(F.year(F.max("received_at")).alias("year"))
-    years = [row.year for row in files.select("year").distinct().orderBy("year").collect()]
-    for year in years or [None]:
-        chosen = files.filter(F.col("year").eqNullSafe(F.lit(year)))
-        yield raw.join(chosen, F.col("export_file").eqNullSafe(F.col("file")), "left_semi")
+    files = raw.groupBy(F.col("export_file").alias("file")).agg(F.date_trunc(period, F.max("received_at")).alias("period")).persist()
+    try:
+        periods = [row.period for row in files.select("period").distinct().orderBy("period").collect()]
+        for start in periods or [None]:
+            chosen = files.filter(F.col("period").eqNullSafe(F.lit(start)))
+            yield raw.join(chosen, F.col("export_file").eqNullSafe(F.col("file")), "left_semi")
+    finally:
+        files.unpersist()

@@ -83,11 +83,11 @@ def test_a_file_received_over_the_turn_of_a_year_is_one_batch(spark):
     old = raw_rows(spark, [(1, 10, 9, 1, 5, 60, 20, "50%")], export_file="x/f1.csv", received_at=datetime(2024, 12, 31))
     new = raw_rows(spark, [(2, 11, 9, 2, 5, 60, 20, "50%")], export_file="x/f1.csv", received_at=datetime(2025, 1, 1))
     other = raw_rows(spark, [(1, 12, 9, 3, 5, 60, 20, "50%")], export_file="x/f2.csv", received_at=datetime(2024, 5, 1))
-    assert [b.count() for b in upserts.yearly_batches(old.unionByName(new).unionByName(other))] == [1, 2]
+    assert [b.count() for b in upserts.receipt_batches(old.unionByName(new).unionByName(other))] == [1, 2]
 
 
 def test_empty_table(spark, tmp_dir):
-    (batch,) = upserts.yearly_batches(_deliveries(spark)[0].limit(0))
+    (batch,) = upserts.receipt_batches(_deliveries(spark)[0].limit(0))
     upserts.merge_deliveries(spark, batch, f"{tmp_dir}/merged")
     upserts.load_new_files(spark, batch, f"{tmp_dir}/loaded")
     assert upserts.latest_rows(spark, f"{tmp_dir}/merged").count() == upserts.loaded_rows(spark, f"{tmp_dir}/loaded").count() == 0
