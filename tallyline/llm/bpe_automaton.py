@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import cached_property
 
 import pyarrow as pa
 import regex
@@ -24,7 +25,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 NEVER = 1 << 60
-# Encoded words that a worker remembers; beyond it starts afresh. Longer words are not kept.
+# Encoded words that a worker remembers, and as many that it has not met since. Longer words are not kept.
 REMEMBERED = 400_000
 LONG_WORD = 64
 
@@ -39,6 +40,22 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class WordIds(dict):
+    """The packed ids of words, found once and remembered as long as they keep coming."""
+
+    def __init__(self, path: Callable[[bytes], list[int]]):
+        self.path, self.older = path, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word) or b"".join(i.to_bytes(4, "little") for i in self.path(word.encode()))
+        if len(word) <= LONG_WORD:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class TokenAutomaton:
     """A deterministic automaton over the tokens of a list of merges.
 
@@ -58,7 +75,6 @@ class TokenAutomaton:
         for step, (left, right) in enumerate(merges):
             self.add_gadget(step, ids[left], ids[right], ids[left + right])
         self.table: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
 
     def add_gadget(self, step: int, left: int, right: int, merged: int) -> None:
         self.gadgets[left, right] = step
@@ -104,22 +120,15 @@ class TokenAutomaton:
             choices.append(arcs)
             at, state = end, token
 
-    def packed(self, word: str) -> bytes:
-        """The ids of a word as little-endian 32-bit integers."""
-        found = self.words.get(word)
-        if found is None:
-            found = b"".join(i.to_bytes(4, "little") for i in self.path(word.encode()))
-            if len(word) <= LONG_WORD:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[word] = found
-        return found
+    @cached_property
+    def words(self) -> WordIds:
+        return WordIds(self.path)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text; special tokens that it spells out become their ids."""
         pieces = regex.split(f"({'|'.join(map(regex.escape, self.special))})", text) if self.special else [text]
         return b"".join(
-            self.special[piece].to_bytes(4, "little") if i % 2 else b"".join(map(self.packed, WORDS.findall(piece)))
+            self.special[piece].to_bytes(4, "little") if i % 2 else b"".join(map(self.words.__getitem__, WORDS.findall(piece)))
             for i, piece in enumerate(pieces)
         )
 
