@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyline.plans.workspace import scratch_path
 
 # Words after which a shard is closed; a language with fewer of them in a task has a smaller one.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_500_000
 # Bytes of text that are cut into words at a time.
 SLICE_BYTES = 4_000_000
 LONGEST = 5
@@ -34,7 +34,9 @@ BREAK = "\n"
 BREAKS = r"[.,;:!?\x0A-\x0D]+"
 
 INDEX = "shard long, lang string, words array<string>, starts array<int>, sizes array<int>, bwt binary"
-EXTENSIONS = "prefix long, suffix long, shard long, start int, size int"
+# A place is a shard and the start of an interval in it, in one number.
+START_BITS = 31
+EXTENSIONS = "prefix long, suffix long, place long, size int"
 
 
 def words_of(texts: pa.Array) -> pa.Array:
@@ -72,6 +74,8 @@ def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (np.cumsum(sizes) - sizes).astype(np.int32)
         row = [(TaskContext.get().partitionId() << 12) + made, lang, coded.dictionary.to_pylist(), starts, sizes, transform(ids).tobytes()]
         made += 1
+        del coded, ids
+        pa.default_memory_pool().release_unused()
         kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], [f.split()[0] for f in INDEX.split(", ")])
 
@@ -113,10 +117,10 @@ def extend_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for i in range(len(batch)):
             bwt = np.frombuffer(batch["bwt"][i].as_buffer(), np.int32)
-            known = (batch["known"][i].values.field(x).to_numpy() for x in ("start", "size", "name"))
-            prefix, suffix, begin, counts = extend(bwt, *known)
-            shard = np.full(len(begin), batch["shard"][i].as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (prefix, suffix, shard, begin.astype(np.int32), counts.astype(np.int32))], names)
+            places, sizes, known = (batch["known"][i].values.field(x).to_numpy() for x in ("place", "size", "name"))
+            prefix, suffix, begin, counts = extend(bwt, places & (1 << START_BITS) - 1, sizes, known)
+            places = (batch["shard"][i].as_py() << START_BITS) + begin
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (prefix, suffix, places, counts.astype(np.int32))], names)
 
 
 def frequent(places: DataFrame, keys: list[str], least: int, path: str) -> DataFrame:
@@ -127,7 +131,7 @@ def frequent(places: DataFrame, keys: list[str], least: int, path: str) -> DataF
     same = Window.partitionBy(*keys)
     found = places.withColumns({
         "n": F.sum(F.col("size").cast("long")).over(same),
-        "name": F.min(F.col("shard") * 2**31 + F.col("start")).over(same),
+        "name": F.min("place").over(same),
     })
     found.filter(F.col("n") >= least).write.parquet(path)
     return places.sparkSession.read.parquet(path)
@@ -150,14 +154,16 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
     written.bucketBy(buckets, "shard").saveAsTable(table)
     shards = spark.table(table)
     words = shards.select("shard", "lang", F.inline(F.arrays_zip("words", "starts", "sizes"))).toDF("shard", "lang", "word", "start", "size")
-    words = words.filter(F.col("word") != BREAK)
+    place = F.shiftleft("shard", START_BITS) + F.col("start")
+    words = words.filter(F.col("word") != BREAK).select("lang", "word", place.alias("place"), "size")
     words.groupBy("lang").agg(F.sum("size").alias("n")).write.parquet(f"{folder}/totals")
 
     places = frequent(words, ["lang", "word"], least, f"{folder}/places-1")
     known = places.dropDuplicates(["name"]).select("name", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("n").alias("heads"), F.array("n").alias("tails"))
     phrases = None
     for size in range(2, LONGEST + 1):
-        intervals = places.repartition(buckets, "shard").groupBy("shard").agg(F.collect_list(F.struct("start", "size", "name")).alias("known"))
+        located = places.select(F.shiftright("place", START_BITS).alias("shard"), F.struct("place", "size", "name").alias("known"))
+        intervals = located.repartition(buckets, "shard").groupBy("shard").agg(F.collect_list("known").alias("known"))
         longer = shards.select("shard", "bwt").join(intervals, "shard").select("shard", "bwt", "known").mapInArrow(extend_shards, EXTENSIONS)
         places = frequent(longer, ["prefix", "suffix"], least, f"{folder}/places-{size}")
         begin = known.select(F.col("name").alias("prefix"), "lang", F.col("phrase").alias("begin"), "heads")
