@@ -26,7 +26,7 @@ WORDS = regex.compile(
 )
 NEVER = 1 << 60
 # Encoded words that a worker remembers, and as many that it has not met since. Longer words are not kept.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 LONG_WORD = 64
 
 
