@@ -89,12 +89,19 @@ def wait_abandon_points(detail: DataFrame) -> DataFrame:
 
 
 def wait_abandon_sample(detail: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Sample of complete (wait, abandoned) pairs, each kept or not by itself, equal records too.
+    """Sample of complete (wait, abandoned) pairs, chosen by a hash of the record, its copy number and the seed.
 
-    The same seed gives the same sample as long as the table is stored and split the same way.
+    Each record is kept or not by itself, equal ones too, and the sample doesn't depend on how the table is split.
+    Equal records are counted before they are numbered, in blocks, so that no long list of numbers is ever made.
     """
-    pairs = detail.select(F.col("waiting_time_sec").alias("wait_sec"), "abandoned")
-    return pairs.sample(fraction, seed).dropna()
+    pairs = detail.where(F.col("waiting_time_sec").isNotNull() & F.col("abandoned").isNotNull())
+    record = F.xxhash64(*detail.columns).alias("record")
+    counted = pairs.groupBy(record, F.col("waiting_time_sec").alias("wait_sec"), "abandoned").agg(F.count(F.lit(1)).alias("copies"))
+    block = 1000
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(block))))
+    numbered = blocks.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + block, "copies") - 1)))
+    chosen = F.pmod(F.xxhash64(F.lit(seed), "record", "copy"), F.lit(1_000_000)) < fraction * 1_000_000
+    return numbered.where(chosen).select("wait_sec", "abandoned")
 
 
 # ---- top-k ---------------------------------------------------------------------------------
