@@ -1,4 +1,4 @@
-"""Putting the report's claims to the test: where abandonment jumps, and what drives it."""
+"""Putting the report's claims to the test: how abandonment rises with waiting, where it jumps, and what drives it."""
 
 from __future__ import annotations
 
@@ -102,3 +102,37 @@ def abandon_drivers(detail: DataFrame) -> DataFrame:
             yield pd.DataFrame(columns | {"strength_rank": pd.array(ranks, "Int32")})
 
     return moments.mapInPandas(fit, "driver string, intervals long, correlation double, weight double, strength_rank int")
+
+
+# Waiting times are first joined to steps within blocks of 2^12 seconds, then within blocks of such blocks.
+STEP_BLOCK_BITS = (12, 22, 32)
+
+
+def rising_steps(rows: pd.DataFrame) -> pd.DataFrame:
+    """Join neighbouring steps, in order of waiting time, until each has a higher share of lost calls than the one before."""
+    steps: list[tuple] = []
+    for start, end, intervals, calls, lost in rows.sort_values("from_sec").astype(object).itertuples(index=False):
+        # Fractions are compared by their cross products, which are exact for whole numbers of any size.
+        while steps and steps[-1][4] * calls >= lost * steps[-1][3]:
+            before = steps.pop()
+            start, intervals, calls, lost = before[0], before[2] + intervals, before[3] + calls, before[4] + lost
+        steps.append((start, end, intervals, calls, lost))
+    return pd.DataFrame(steps, columns=rows.columns)
+
+
+def patience_curve(detail: DataFrame) -> DataFrame:
+    """The rate of abandonment by waiting time as the closest curve that never falls, one row per step.
+
+    Every waiting time counts by its incoming calls, and the curve has the least squared distance to the rates. Joining
+    neighbours that fall leads to the same steps in whatever order, so blocks of waiting times are
+    worked on side by side, and only their steps are compared further on. Records without a wait,
+    abandoned or incoming calls are left out.
+    """
+    used = detail.where(F.col("waiting_time_sec").isNotNull() & F.col("abandoned").isNotNull() & (F.col("incoming") > 0))
+    steps = used.groupBy(F.col("waiting_time_sec").alias("from_sec")).agg(
+        F.max("waiting_time_sec").alias("to_sec"), F.count(F.lit(1)).alias("intervals"), F.sum("incoming").alias("calls"), F.sum("abandoned").alias("lost")
+    )
+    for bits in STEP_BLOCK_BITS:
+        block = F.shiftright(F.col("from_sec").cast("long") + 2**31, bits)
+        steps = steps.groupBy(block).applyInPandas(rising_steps, steps.schema)
+    return steps.withColumn("abandon_rate", 100 * F.col("lost") / F.col("calls"))

@@ -1,8 +1,8 @@
 """The questions the engine answers, each a function of (spark, base) -> DataFrame.
 
 ``base`` is a folder holding the input tables as ``<name>.parquet``: ``call_intervals``
-(raw interval records), ``wait_bands`` (the wait-band scale) and ``csv_exports`` (export
-files as delivered). Jobs that write datasets put them in a fresh folder under the
+(raw interval records), ``wait_bands`` (the wait-band scale), ``csv_exports`` (export
+files as delivered) and ``export_periods`` (the day on which each export file starts). Jobs that write datasets put them in a fresh folder under the
 session's checkpoint folder and return what they wrote, read back from storage.
 """
 
@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import hms_to_seconds, percent_to_double, to_int
-from tallyline.operators import aggregates, deliveries, findings, quality, reports, series
+from tallyline.operators import aggregates, calendar_days, deliveries, findings, quality, repair, reports, series
 from tallyline.operators.bands import band_from_scale
 from tallyline.operators.detail import COUNT_COLUMNS, DURATION_COLUMNS, PERCENT_COLUMNS, build_detail
 from tallyline.plans import batch, history, upserts
 from tallyline.plans.versions import read_current
 from tallyline.plans.workspace import scratch_path
 from tallyline.sources import exports as csv
-from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_wait_bands, table_path, write_dataset
+from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_table, read_wait_bands, table_path, write_dataset
 from tallyline.streaming import jobs as streams
 
 
@@ -61,6 +61,11 @@ def interval_detail(spark: SparkSession, base: str) -> DataFrame:
     return _detail(spark, base)
 
 
+def interval_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Every record typed, with figures recovered from odd number formats and from the other counts."""
+    return repair.repaired_detail(read_intervals(spark, base))
+
+
 # ---- bands -----------------------------------------------------------------------------------
 
 
@@ -211,6 +216,24 @@ def abandon_drivers(spark: SparkSession, base: str) -> DataFrame:
     return findings.abandon_drivers(_detail(spark, base))
 
 
+def patience_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How abandonment rises with waiting time, in the steps that the records themselves have."""
+    return findings.patience_curve(_detail(spark, base))
+
+
+# ---- calendar days ---------------------------------------------------------------------------
+
+
+def queue_day_series(spark: SparkSession, base: str) -> DataFrame:
+    """One row per queue and calendar day, from the export received last where several cover a day."""
+    return calendar_days.queue_day_series(read_intervals(spark, base), read_table(spark, base, "export_periods"))
+
+
+def collapse_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """When each queue's abandonment was in the red zone, and for how many days on end."""
+    return calendar_days.collapse_episodes(queue_day_series(spark, base))
+
+
 # ---- days within export files ----------------------------------------------------------------
 
 

@@ -479,6 +479,84 @@ best AS (SELECT * FROM cuts ORDER BY round(s1 * s1 / n1 + s2 * s2 / n2, 4) DESC,
 SELECT w AS collapse_sec, s1 / n1 AS rate_up_to, s2 / n2 AS rate_beyond, CAST(n1 AS BIGINT) AS rows_up_to, CAST(n2 AS BIGINT) AS rows_beyond
 FROM (SELECT 1) LEFT JOIN best ON true"""
 
+QUEUE_DAYS_CTE = f"""kept AS (SELECT DISTINCT * FROM call_intervals), {DETAIL_CTE},
+ordinals AS (
+  SELECT d.*, p.day_one - DATE '0001-01-01' + d.interval_no - 1 AS ordinal
+  FROM detail d JOIN export_periods p USING (export_file)),
+dated AS (
+  SELECT *, DATE '0001-01-01' + CAST(ordinal AS INTEGER) AS day
+  FROM ordinals WHERE ordinal BETWEEN 0 AND DATE '9999-12-31' - DATE '0001-01-01'),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY center, queue, day ORDER BY latest DESC, export_file DESC) AS place
+  FROM (SELECT *, max(received_at) OVER (PARTITION BY center, queue, day, export_file) AS latest FROM dated)),
+queue_days AS (
+  SELECT center, queue, day, max(export_file) FILTER (WHERE place = 1) AS export_file, max(place) AS exports,
+         count(*) FILTER (WHERE place = 1) AS lines,
+         {', '.join(f'CASE WHEN lines = 1 THEN max({c}) FILTER (WHERE place = 1) END AS {c}' for c in (
+             'incoming', 'answered', 'abandoned', 'abandon_rate_pct', 'asa_sec', 'aht_sec', 'waiting_time_sec', 'service_level_pct'))}
+  FROM ranked GROUP BY center, queue, day)""".replace("FROM call_intervals\n), detail", "FROM kept\n), detail")
+
+QUEUE_DAY_SERIES_SQL = f"WITH {QUEUE_DAYS_CTE} SELECT * FROM queue_days"
+
+# A run starts at a red day without a red day right before it.
+COLLAPSE_EPISODES_SQL = f"""WITH {QUEUE_DAYS_CTE},
+red AS (SELECT * FROM queue_days WHERE abandon_rate_pct >= 10),
+starts AS (SELECT * FROM red r WHERE NOT EXISTS (FROM red b WHERE b.center = r.center AND b.queue = r.queue AND b.day = r.day - 1)),
+runs AS (SELECT r.*, s.day AS first_day FROM red r ASOF JOIN starts s ON r.center = s.center AND r.queue = s.queue AND r.day >= s.day)
+SELECT center, queue, first_day, max(day) AS last_day, count(*) AS days, CAST(sum(incoming) AS BIGINT) AS incoming,
+       CAST(sum(abandoned) AS BIGINT) AS abandoned, max(abandon_rate_pct) AS peak_rate,
+       count(*) FILTER (WHERE waiting_time_sec > 300) AS long_wait_days
+FROM runs GROUP BY center, queue, first_day"""
+
+
+def _digits(x: str) -> str:
+    return f"translate({x}, '０１２３４５６７８９', '0123456789')"
+
+
+def _second_reading(kind: str, x: str) -> str:
+    text = _digits(x)
+    if kind == "count":
+        grouped = rf"\A{WS}*[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+(\.[0-9]*)?{WS}*\z"
+        return _count(f"(CASE WHEN regexp_matches({text}, '{grouped}') THEN replace({text}, ',', '') ELSE {text} END)")
+    if kind == "duration":
+        return _hms(f"(CASE WHEN len(str_split({x}, ':')) = 2 THEN '0:' || {text} ELSE {text} END)")
+    return _pct(f"(CASE WHEN len(str_split({x}, ',')) = 2 THEN replace({text}, ',', '.') ELSE {text} END)")
+
+
+_CELLS = {
+    "index_no": ("interval_no", "count", _count),
+    "incoming_calls": ("incoming", "count", _count),
+    "answered_calls": ("answered", "count", _count),
+    "abandoned_calls": ("abandoned", "count", _count),
+    "answer_speed_avg": ("answer_speed_sec", "duration", _hms),
+    "talk_duration_avg": ("talk_duration_sec", "duration", _hms),
+    "waiting_time_avg": ("waiting_time_sec", "duration", _hms),
+    "answer_rate": ("answer_rate_pct", "percent", _pct),
+    "service_level_20s": ("service_level_pct", "percent", _pct),
+}
+
+
+def _supplied(name: str, rest: str) -> str:
+    return f"coalesce({name}, CASE WHEN {rest} BETWEEN 0 AND 2147483647 THEN CAST({rest} AS INTEGER) END) AS {name}"
+
+
+INTERVAL_REPAIR_SQL = f"""WITH again AS (
+  SELECT center, queue, export_file, received_at,
+    {', '.join(f'{read(cell)} IS NULL AS {cell}_bad, coalesce({read(cell)}, {_second_reading(kind, cell)}) AS {name}' for cell, (name, kind, read) in _CELLS.items())}
+  FROM call_intervals),
+typed AS (
+  SELECT * REPLACE (
+    {_supplied('incoming', 'CAST(answered AS BIGINT) + abandoned')},
+    {_supplied('answered', 'CAST(incoming AS BIGINT) - abandoned')},
+    {_supplied('abandoned', 'CAST(incoming AS BIGINT) - answered')})
+  FROM again),
+{DETAIL_CTE[DETAIL_CTE.index('detail AS') :]}
+SELECT center, queue, export_file, received_at, interval_no, incoming, answered, abandoned, answer_speed_sec, talk_duration_sec,
+       waiting_time_sec, answer_rate_pct, service_level_pct, abandon_rate_pct, response_rate_pct, asa_sec, aht_sec, wait_band,
+       list_filter([{', '.join(f"CASE WHEN {cell}_bad AND {_CELLS[cell][0]} IS NOT NULL THEN '{cell}' END" for cell in sorted(_CELLS))}],
+                   lambda c: c IS NOT NULL) AS repaired_columns
+FROM detail"""
+
 QUEUES_APPROX_SQL = """SELECT center, count(*) AS rows, count(DISTINCT queue) AS queues, count(DISTINCT export_file) AS files
 FROM call_intervals GROUP BY center"""
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import duckdb
 
-TABLES = ("call_intervals", "wait_bands", "csv_exports")
+TABLES = ("call_intervals", "wait_bands", "csv_exports", "export_periods")
 
 
 def duck_connection(base: str) -> duckdb.DuckDBPyConnection:
