@@ -1,4 +1,4 @@
-from tallyline.llm.licence_scan import TEMPLATES, LicenceIndex, licence_notices, word_pairs
+from tallyline.llm.licence_scan import TEMPLATES, LicenceIndex, kind, licence_notices, same_kind, word_pairs
 
 SCHEMA = "doc_id long, text string, licence string, start int"
 
@@ -15,10 +15,11 @@ def test_bounds_prune_nothing_that_is_alike():
     words = " ".join(t for _, t in TEMPLATES).split()
     for i in range(len(words)):
         for n in (3, 5, 8, 13, 40):
-            pairs = word_pairs(" ".join(words[i : i + n]))
-            scores = [2 * len(pairs & t) / (len(pairs) + len(t)) for _, t in index.templates]
-            best = index.best(" ".join(words[i : i + n]))
-            assert (best[1] if best else 0.0) == (max(scores) if max(scores) >= index.likeness else 0.0)
+            passage = " ".join(words[i : i + n])
+            pairs, found = word_pairs(passage), kind(passage)
+            scores = [2 * len(pairs & t) / (len(pairs) + len(t)) for (_, t), k in zip(index.templates, index.kinds, strict=True) if same_kind(found, k)]
+            best, most = index.best(passage), max(scores, default=0.0)
+            assert (best[1] if best else 0.0) == (most if most >= index.likeness else 0.0)
 
 
 def test_odd_rows(spark):
@@ -57,3 +58,26 @@ def test_wrapped_notices_inside_longer_blocks():
         assert found["licence"] == name
         assert text[found["start"] : found["end"]].lstrip(" *").startswith(first)
         assert text[found["start"] : found["end"]].endswith(last)
+
+
+def test_related_licences_are_told_apart():
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    commons = "This work is licensed under a Creative Commons {} License."
+    notices = {
+        gnu.format("General Public License", "2"): "GPL-2.0",
+        gnu.format("General Public License", "3"): "GPL-3.0",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("Library General Public License", "3"): "LGPL-3.0",
+        gnu.format("Affero General Public License", "3"): "AGPL-3.0",
+        gnu.format("General Public License", "7"): None,
+        commons.format("Attribution 3.0 Unported"): "CC-BY-3.0",
+        commons.format("Attribution 4.0 International"): "CC-BY-4.0",
+        commons.format("Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+        commons.format("Attribution-NoDerivs 3.0 Unported"): "CC-BY-ND-3.0",
+        commons.format("Attribution-NonCommercial-ShareAlike 4.0 International"): "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "The contents of this file are subject to the Mozilla Public License Version\n1.1 (the \"License\"); you may not use this file except in compliance\nwith the License.": "MPL-1.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    }
+    index = LicenceIndex()
+    assert {text: next((f["licence"] for f in index.scan(text)), None) for text in notices} == notices
