@@ -220,7 +220,8 @@ def fit_scorer(texts: DataFrame, restorer) -> Scorer:
             scorer = Scorer.fit(list(plain), np.array(kinds, float), np.array(weights, float))
             yield pa.RecordBatch.from_arrays([pa.array([scorer.slots.tobytes()]), pa.array([scorer.weights.tobytes()])], ["slots", "weights"])
 
-    fitted = texts.coalesce(1).mapInArrow(fit, "slots binary, weights binary").first()
+    # The exchange leaves the search for the sample to many tasks; only what was chosen meets in one.
+    fitted = texts.repartition(1).mapInArrow(fit, "slots binary, weights binary").first()
     if fitted:
         return Scorer(np.frombuffer(fitted.slots, np.int16), np.frombuffer(fitted.weights))
     return Scorer(np.zeros(1 << BUCKET_BITS, np.int16), np.zeros(FEATURES + 2))
