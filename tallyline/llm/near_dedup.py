@@ -8,6 +8,10 @@ one tree but hardly in all. Links are confirmed on the full sets.
 Documents with equal sets are folded into one beforehand. What is left of a large group of near copies at
 the end of a path is compared in blocks that all hold the same first member; only members that this
 leaves outside its component are compared with the whole node.
+
+Members of large nodes only meet once they have gone on together for longer, which is less likely. They
+get further trees, which makes up for that. Only nodes of these in which several components meet
+are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ TREES = 20
 # Depths at which nodes are looked at, and the most members that are compared exhaustively.
 DEPTHS = (2, 4, 6, 8)
 SMALL = 100
+# Trees for members of large nodes, and how deep they go: they miss fewer than 2 in 10,000 pairs at the threshold.
+FURTHER_TREES = 100
+FURTHER_DEPTH = 6
 # Equal places from which a pair is worth confirming: about five standard deviations below the threshold.
 LIKELY = 30
 
@@ -38,7 +45,7 @@ BLANK = np.zeros(256, bool)
 BLANK[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-TREE_SEEDS = mixed(np.arange(1, TREES + 1, dtype=np.uint64))
+TREE_SEEDS, FURTHER_SEEDS = np.split(mixed(np.arange(1, TREES + FURTHER_TREES + 1, dtype=np.uint64)), [TREES])
 PLACE_FACTORS = mixed(np.arange(1001, PLACES + 1001, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -66,14 +73,14 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.array([(found * factor).min() >> np.uint64(32) for factor in PLACE_FACTORS], np.uint32)
 
 
-def paths(signatures: np.ndarray) -> np.ndarray:
-    """The nodes that documents reach in every tree at each of ``DEPTHS``, as (documents, trees, depths)."""
-    nodes = np.tile(TREE_SEEDS, (len(signatures), 1))
+def paths(signatures: np.ndarray, seeds: np.ndarray = TREE_SEEDS, depths: tuple[int, ...] = DEPTHS) -> np.ndarray:
+    """The nodes that documents reach in the tree of every seed at each depth, as (documents, trees, depths)."""
+    nodes = np.tile(seeds, (len(signatures), 1))
     out = []
-    for depth in range(1, max(DEPTHS) + 1):
+    for depth in range(1, max(depths) + 1):
         place = (nodes >> np.uint64(40)) % np.uint64(PLACES)
         nodes = mixed(nodes * ODD + np.take_along_axis(signatures, place.astype(np.int64), 1))
-        if depth in DEPTHS:
+        if depth in depths:
             out.append(nodes)
     return np.stack(out, 2).view(np.int64)
 
@@ -126,11 +133,21 @@ def tree_paths(signatures: pa.Array) -> pa.Array:
     return pa.array([list(tree) for tree in found], pa.list_(pa.list_(pa.int64())))
 
 
-def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+@arrow_udf(ArrayType(LongType()))
+def further_nodes(signatures: pa.Array) -> pa.Array:
+    """The nodes that documents reach in the further trees."""
+    if not len(signatures):
+        return pa.array([], pa.list_(pa.int64()))
+    found = paths(np.stack([np.frombuffer(s.as_py(), np.uint32) for s in signatures]), FURTHER_SEEDS, (FURTHER_DEPTH,))
+    return pa.array(list(found[:, :, 0]), pa.list_(pa.int64()))
+
+
+def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Branch the documents of ``classes`` (``node, signature``) until nodes are small.
 
     Returns the blocks to compare as ``bucket, block, node`` (a node's first member may be in a block twice), and
-    the members ``bucket, first, node`` of nodes that are still large at the end of their paths and so cut into blocks.
+    the members ``bucket, first, node`` of nodes that are still large at the end of their paths and so cut into
+    blocks, and each ``node`` that was in a large node on its way.
     """
     rest = classes.select("node", F.explode(tree_paths("signature")).alias("path"))
     blocks = []
@@ -140,6 +157,8 @@ def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         met = rest.withColumn("bucket", bucket).join(sizes, "bucket").checkpoint()
         blocks.append(met.filter(F.col("size") <= SMALL).select("bucket", F.lit(0).cast("long").alias("block"), "node"))
         rest = met.filter(F.col("size") > SMALL).drop("bucket", "size", "first")
+        if i == 0:
+            crowded = rest.select("node").distinct()
         if rest.isEmpty():
             break
     large = met.filter(F.col("size") > SMALL)
@@ -151,7 +170,18 @@ def small_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     out = blocks[0]
     for part in blocks[1:]:
         out = out.union(part)
-    return out.checkpoint(), large.select("bucket", "first", "node")
+    return out.checkpoint(), large.select("bucket", "first", "node"), crowded
+
+
+def meetings(crowded: DataFrame) -> DataFrame:
+    """Nodes of the further trees in which several components meet, as ``bucket, first, node, component``.
+
+    ``crowded`` has ``node, component, signature`` of the documents to branch again.
+    """
+    rows = crowded.select("node", "component", F.explode(further_nodes("signature")).alias("bucket"))
+    ends = F.min("node").alias("first"), F.min("component").alias("low"), F.max("component").alias("high")
+    several = rows.groupBy("bucket").agg(*ends).filter("low < high").select("bucket", "first")
+    return rows.join(several, "bucket").select("bucket", "first", "node", "component").checkpoint()
 
 
 def across(large: DataFrame) -> DataFrame:
@@ -210,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sketches = keyed.select("key", sketch("text").alias("s")).select("key", "s.*").checkpoint()
     classes = sketches.filter("n > 0").groupBy("digest").agg(F.min("key").alias("node"), F.max("signature").alias("signature")).checkpoint()
-    blocks, large = small_nodes(classes)
+    blocks, large, crowded = small_nodes(classes)
 
     @arrow_udf("array<struct<a:long,b:long,score:int>>")
     def partners(members: pa.Array) -> pa.Array:
@@ -228,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures = classes.select("node", "signature")
     best = compared(blocks.join(signatures, "node"), ["node", "signature"], partners)
     best = best.groupBy("a").agg(F.max(F.struct("score", (-F.col("b")).alias("b"))).alias("best")).checkpoint()
-    wanted = best.select(F.col("a").alias("key")).union(large.select("node")).distinct()
+    wanted = best.select(F.col("a").alias("key")).union(crowded).distinct()
     sets = keyed.join(wanted, "key").select(F.col("key").alias("node"), shingle_sets("text").alias("set")).checkpoint()
     a, b = (sets.select(F.col("node").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     pairs = best.select("a", (-F.col("best.b")).alias("b")).filter("b is not null")
@@ -237,7 +267,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Where a block still holds several components, all of its likely pairs between them are confirmed.
     groups = roots(first_links)
     named = lambda rows: rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rows = named(blocks.union(across(named(large))).select("bucket", "block", "node"))
+    crowds = named(large).unionByName(meetings(named(crowded.join(signatures, "node"))))
+    rows = named(blocks.union(across(crowds)).select("bucket", "block", "node"))
     several = rows.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rows = rows.join(several.drop("low", "high"), ["bucket", "block"]).join(signatures, "node").join(sets, "node")
     joined = connected(compared(rows, ["component", "signature", "set"], links))

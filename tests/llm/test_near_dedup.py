@@ -78,3 +78,19 @@ def test_a_pair_whose_signatures_agree_less_than_usual_is_linked():
     signatures = np.stack([signature(s) for s in sets])
     assert np.count_nonzero(signatures[0] == signatures[1]) == 36
     assert new_links(np.array([1, 2]), signatures, sets) == [{"a": 1, "b": 2}]
+
+
+def test_documents_at_the_threshold_beside_a_large_group(spark):
+    """Each is like just one member of a group of 1,500 near copies, at a similarity of 0.75 to 0.77."""
+    pick = random.Random(8)
+    base = [f"b{i}" for i in range(200)]
+    texts = {i: edited(pick, base, 3) for i in range(1500)}
+    for i in range(2000, 2120):
+        words = texts[i - 2000].split()
+        start, length = pick.randrange(5, 160), pick.choice((22, 23, 24))
+        words[start : start + length] = [f"o{i}x{j}" for j in range(length)]
+        texts[i] = " ".join(words)
+        a, b = shingle_set(texts[i]), shingle_set(texts[i - 2000])
+        assert 75 * len(a | b) <= 100 * len(a & b) < 78 * len(a | b)
+    got = result(spark, texts)
+    assert {i: r[1] for i, r in got.items() if r[1] != 0} == {}
