@@ -224,7 +224,8 @@ def fit_scorer(texts: DataFrame, restorer) -> Scorer:
     fitted = texts.repartition(1).mapInArrow(fit, "slots binary, weights binary").first()
     if fitted:
         return Scorer(np.frombuffer(fitted.slots, np.int16), np.frombuffer(fitted.weights))
-    return Scorer(np.zeros(1 << BUCKET_BITS, np.int16), np.zeros(FEATURES + 2))
+    # Nothing was learned, so nothing counts as toxic: the constant alone keeps scores at practically 0.
+    return Scorer(np.zeros(1 << BUCKET_BITS, np.int16), np.append(np.zeros(FEATURES + 1), -30.0))
 
 
 def toxicity_scores(
@@ -235,7 +236,7 @@ def toxicity_scores(
     ``labels`` has ids in its first column and 0 or 1 in its second; of each label the ``SAMPLE`` rows
     with the smallest hash of the id are used, and rows with NULLs are not. NULL counts as an empty text. Repeated
     rows have equal scores, and columns called ``score`` or ``predicted`` are replaced. If the labels are
-    not of both kinds, all scores are 0.5.
+    not of both kinds, nothing can be learned, and all scores are practically 0. An empty table gives no rows.
     """
     spark = docs.sparkSession
     restorer = spark.sparkContext.broadcast(Restorer(trigram_counts(docs, text_col)))

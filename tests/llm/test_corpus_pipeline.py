@@ -36,3 +36,20 @@ def test_each_row_is_kept_or_dropped_by_its_own_text(spark):
     assert left(exact) == sorted([(1, "a0"), (2, "a0"), *alone], key=str)
     assert left(corpus_pipeline.drop_near_copies(spark, exact, "")) == sorted([(1, "a0"), *alone], key=str)
     assert left(corpus_pipeline.drop_near_copies(spark, docs, "")) == sorted([(1, "a0"), *alone], key=str)
+
+
+def test_other_columns_and_odd_texts_pass_through_all_stages(spark):
+    """Columns called like those that stages add, a very long text, a NULL one and an empty table."""
+    schema = "doc_id long, text string, n_chars long, row_key string, score string, predicted int, secret_spans string, kept string, `a.b` int"
+    long = " ".join(f"word{i * i}" for i in range(100_000))
+    texts = {7: "some plain words", 3: "some plain  words", 5: long, 6: long + " end", 8: None, 9: ""}
+    docs = spark.createDataFrame([(i, t, len(t or ""), f"k{i}", "s", 5, "x", "no", i) for i, t in texts.items()], schema)
+    base = data_dir("sf0.001")
+    for rows, ids in ((docs, {3, 5, 8}), (docs.limit(0), set())):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, base).checkpoint()
+            assert rows.columns == docs.columns
+        left = rows.collect()
+        assert {r.doc_id for r in left} == ids
+        assert all((r.text, r.n_chars) == (texts[r.doc_id], texts[r.doc_id] and len(texts[r.doc_id])) or not r.text for r in left)
+        assert all(tuple(r)[3:] == (f"k{r.doc_id}", "s", 5, "x", "no", r.doc_id) for r in left)

@@ -36,7 +36,8 @@ def test_held_out_documents(spark):
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, "x", 1), (2, "", "x", 1), (2, "", "x", 1), (None, "a b", None, None)], SCHEMA)
     none = spark.createDataFrame([(1, None), (None, 1)], "id long, toxic int")
-    assert {r.score for r in toxicity_scores(docs, none).collect()} == {0.5}
+    unknown = toxicity_scores(docs, none).collect()
+    assert len(unknown) == 4 and all(r.predicted == 0 and 0 <= r.score < 1e-9 for r in unknown)
     both = spark.createDataFrame([(1, 1), (2, 0), (9, 1)], "id long, toxic int")
     rows = toxicity_scores(docs, both).collect()
     assert len(rows) == 4 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.3) for r in rows)
