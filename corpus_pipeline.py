@@ -2,12 +2,13 @@
 
 Every stage takes the documents that the stage before it kept, and its result is written as Parquet
 and read again, so that a lost executor costs no more than part of one stage.
+
+NULL texts count as empty. Repeated rows are copies, of which one stays. Columns beyond those that the stages read
+are carried along whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,45 +17,51 @@ from tallyline.plans.workspace import scratch_path
 from tallyline.sources.tables import read_table
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value ``row``, so that no stage mistakes a column of the documents for its own."""
+    return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``row_key``, smallest ``doc_id`` first and NULL last.
+    """The documents with a unique ``row_key``, as ids may be missing or repeated.
 
-    They are written and read again, so that every later use sees the same keys.
+    They are written and read again, so that every later use sees the same keys. ``place`` is the order in which
+    equals are kept: smallest ``doc_id`` first and NULL last.
     """
-    rows = docs.withColumn("row_key", F.monotonically_increasing_id()).sort(F.col("doc_id").asc_nulls_last(), "row_key")
     path = scratch_path(docs.sparkSession, "corpus-rows")
-    rows.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def kept_rows(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
-    """The rows that ``decide`` keeps; ids may be missing or repeated, so each row has a decision of its own."""
-    rows = numbered(docs)
-    dropped = decide(rows, id_col="row_key").filter("not kept").select(F.col("doc_id").alias("row_key"))
-    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
+    whole_rows(docs).withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    place = F.struct(F.isnull("row.doc_id").alias("no_id"), "row.doc_id", "row_key")
+    return docs.sparkSession.read.parquet(path).withColumn("place", place)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    scores = toxicity.toxicity_scores(docs, queries.toxicity_labels(spark, sf_dir))
-    return scores.filter("predicted = 0").select(docs.columns)
+    labels = queries.toxicity_labels(spark, sf_dir)
+    scores = toxicity.toxicity_scores(whole_rows(docs), labels, id_col="row.doc_id", text_col="row.text")
+    return scores.filter("predicted = 0").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all documents with the same text."""
-    return kept_rows(docs, exact_dedup.exact_duplicates)
+    rows = numbered(docs)
+    kept = exact_dedup.exact_duplicates(rows, "place", "row.text").filter("kept").select("doc_id.row_key")
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return kept_rows(docs, near_dedup.near_duplicates)
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, "row_key", "row.text").select(F.col("doc_id").alias("row_key"), "component_id")
+    kept = groups.join(rows.select("row_key", "place"), "row_key").groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in place of every secret; ``n_chars`` follows the new text."""
-    text = secret_scan.redact(F.col("text"), F.col("secret_spans"))
-    masked = secret_scan.scan_secrets(docs).withColumn("text", text)
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    scanned = secret_scan.scan_secrets(whole_rows(docs), text_col="row.text")
+    masked = scanned.select("row", secret_scan.redact(F.col("row.text"), F.col("secret_spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return masked.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
