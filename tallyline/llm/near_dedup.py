@@ -264,18 +264,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = best.select("a", (-F.col("best.b")).alias("b")).filter("b is not null")
     first_links = pairs.join(a, "a").join(b, "b").filter(alike("set_a", "set_b")).select("a", "b").checkpoint()
 
-    # Where a block still holds several components, all of its likely pairs between them are confirmed.
-    groups = roots(first_links)
-    named = lambda rows: rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    crowds = named(large).unionByName(meetings(named(crowded.join(signatures, "node"))))
-    rows = named(blocks.union(across(crowds)).select("bucket", "block", "node"))
-    several = rows.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rows = rows.join(several.drop("low", "high"), ["bucket", "block"]).join(signatures, "node").join(sets, "node")
-    joined = connected(compared(rows, ["component", "signature", "set"], links))
-    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-    members = named(classes.select("digest", "node")).join(joined, "component", "left")
+    # Where a block still holds several components, all of its likely pairs between them are confirmed. The
+    # further trees come last, when few of their nodes have several components left.
+    members = classes.join(roots(first_links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    for further in (False, True):
+        components = members.select("node", "component")
+        if further:
+            rows = across(meetings(members.join(crowded, "node", "left_semi")))
+        else:
+            rows = blocks.union(across(large.join(components, "node")).select("bucket", "block", "node"))
+        rows = rows.join(components, "node")
+        several = rows.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        rows = rows.join(several.drop("low", "high"), ["bucket", "block"]).join(signatures, "node").join(sets, "node")
+        joined = connected(compared(rows, ["component", "signature", "set"], links))
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
+        members = members.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined").checkpoint()
     return (
-        sketches.join(members.select("digest", F.coalesce("joined", "component").alias("component")), "digest", "left")
+        sketches.join(members.select("digest", "component"), "digest", "left")
         .withColumn("component", F.coalesce("component", "key"))
         .select(
             F.nullif("key", last).alias("doc_id"),
