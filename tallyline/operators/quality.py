@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.parsing import hms_to_seconds, is_blank, percent_to_double, to_int
-from tallyline.sources.tables import ORIGIN_COLUMNS, RAW_TEXT_COLUMNS
+from tallyline.sources.tables import ORIGIN_COLUMNS, RAW_TEXT_COLUMNS, deal_out
 
 # Which parser types each raw column.
 PARSER_OF = {
@@ -24,7 +24,8 @@ PARSER_OF = {
 
 def is_bad(raw_col: str) -> Column:
     """A cell is bad when it is not empty (NULL or only blanks) yet types to NULL."""
-    return ~is_blank(raw_col) & PARSER_OF[raw_col](raw_col).isNull()
+    # Few cells type to NULL, so few are searched for blanks.
+    return PARSER_OF[raw_col](raw_col).isNull() & ~is_blank(raw_col)
 
 
 def unparsable_cells(raw: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 def distinct_intervals(raw: DataFrame) -> DataFrame:
     """One row per distinct raw record (all thirteen columns, NULL equal to NULL) with its copies.
 
-    Partial aggregation folds repeats inside each map task before the shuffle.
+    Records are dealt out first, as a task that counts all it reads would hold nearly every record in memory.
     """
     keys = [*ORIGIN_COLUMNS, *RAW_TEXT_COLUMNS]
-    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    return deal_out(raw, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
