@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import aggregates, deliveries, reports
 from tallyline.operators.detail import build_detail
-from tallyline.operators.quality import clean_rows, quarantined
+from tallyline.operators.quality import bad_columns
 from tallyline.plans.versions import new_version, publish, read_current
-from tallyline.sources.tables import write_dataset
+from tallyline.plans.workspace import scratch_path
+from tallyline.sources.tables import ORIGIN_COLUMNS, write_dataset
 
 
 def manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
@@ -108,11 +109,15 @@ def write_reports(spark: SparkSession, batch_dir: str, scale: DataFrame, out_dir
 def split_quarantine(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write typed clean rows and the quarantine (rows with unreadable cells) side by side.
 
-    Both sides come from the same predicate, so every record lands in exactly one of them.
-    Returns a manifest of both tables.
+    Every cell is typed once, into a dataset that both sides are read from, so every record lands in exactly one of
+    them. Returns a manifest of both tables.
     """
-    write_dataset(build_detail(clean_rows(raw)), clean_path)
-    write_dataset(quarantined(raw), quarantine_path)
+    typed_path = scratch_path(spark, "typed")
+    extra = ("index_no", "bad_columns")
+    write_dataset(build_detail(raw.withColumn("bad_columns", bad_columns()), (*ORIGIN_COLUMNS, *extra)), typed_path)
+    typed = spark.read.parquet(typed_path)
+    write_dataset(typed.where(F.size("bad_columns") == 0).drop(*extra), clean_path)
+    write_dataset(typed.where(F.size("bad_columns") > 0).select(*ORIGIN_COLUMNS, *extra), quarantine_path)
     return manifest(spark, {"clean": clean_path, "quarantine": quarantine_path})
 
 

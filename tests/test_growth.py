@@ -28,3 +28,14 @@ def test_partitions_grow_with_the_input(spark):
 def test_distinct_records_are_dealt_out_before_they_are_counted(spark, tmp_dir):
     text = plan(quality.distinct_intervals(stored(edge_raw(spark), f"{tmp_dir}/raw")))
     assert text.count("Exchange") == 1 and text.rindex("HashAggregate") < text.index("Exchange")
+
+
+def test_quarantine_reads_the_records_once(spark, tmp_dir, monkeypatch):
+    built = []
+    monkeypatch.setattr(batch, "build_detail", lambda *a: built.append(a) or build_detail(*a))
+    raw = raw_rows(spark, [(1, 5, 5, 0, 1, 1, 1, None), (2, "five", 5, 0, 1, 1, 1, "n/a")])
+    sides = batch.split_quarantine(spark, raw, f"{tmp_dir}/clean", f"{tmp_dir}/bad").collect()
+    assert {(r.dataset, r.rows_written) for r in sides} == {("clean", 1), ("quarantine", 1)}
+    assert spark.read.parquet(f"{tmp_dir}/bad").first().bad_columns == ["incoming_calls", "service_level_20s"]
+    assert spark.read.parquet(f"{tmp_dir}/clean").columns == build_detail(raw).columns
+    assert len(built) == 1 and "bad_columns" in built[0][0].columns
