@@ -109,28 +109,52 @@ def remove_replaced(spark: SparkSession, target: str) -> list[str]:
 
 
 def load_new_files(spark: SparkSession, raw_batch: DataFrame, target: str) -> None:
-    """Append the export files of ``raw_batch`` (whole files) that the table at ``target`` does not hold yet."""
+    """Append the export files of ``raw_batch`` (whole files) that the table at ``target`` does not hold yet.
+
+    Files are compared first; the records themselves are only joined if some of the files are new and others aren't.
+    """
     batch = build_detail(raw_batch)
     try:
-        held = loaded_files(spark, target).select(F.col("export_file").alias("held"))
-        batch = batch.join(held, F.col("export_file").eqNullSafe(F.col("held")), "left_anti")
+        held = loaded_files(spark, target).select(F.col("export_file").alias("file"), F.lit(True).alias("held")).distinct()
     except AnalysisException as error:
         # Before the first load there is no table.
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    _append(spark, batch, target)
+        _append(spark, batch, target)
+        return
+    received = raw_batch.select("export_file").distinct()
+    files = received.join(held, F.col("export_file").eqNullSafe(F.col("file")), "left").select("file", F.col("held").isNotNull().alias("held")).persist()
+    try:
+        kinds = {row.held for row in files.select("held").distinct().collect()}
+        if kinds == {True, False}:
+            batch = batch.join(files.where("held"), F.col("export_file").eqNullSafe(F.col("file")), "left_anti")
+        elif kinds == {True}:
+            batch = batch.limit(0)
+        _append(spark, batch, target)
+    finally:
+        files.unpersist()
 
 
 def receipt_batches(raw: DataFrame, period: str = "year") -> Iterator[DataFrame]:
     """The records by year or month of receipt, oldest first; one empty batch if there are none.
 
-    A file received over the turn of a period belongs whole to the later one.
+    A file received over the turn of a period belongs whole to the later one. Only such files are looked up;
+    the other records tell their period themselves.
     """
-    files = raw.groupBy(F.col("export_file").alias("file")).agg(F.date_trunc(period, F.max("received_at")).alias("period")).persist()
+    own = F.date_trunc(period, "received_at")
+    files = raw.groupBy(F.col("export_file").alias("file")).agg(
+        F.max(own).alias("period"), (F.count_if(own.isNull()) > 0).alias("unknown"), F.min(own).alias("first")
+    ).persist()
+    turning = files.where(F.col("unknown") | (F.col("first") < F.col("period"))).select("file", F.col("period").alias("last")).persist()
     try:
         periods = [row.period for row in files.select("period").distinct().orderBy("period").collect()]
+        if turning.count():
+            raw_of = raw.join(turning, F.col("export_file").eqNullSafe(F.col("file")), "left")
+            own = F.coalesce("last", own)
+        else:
+            raw_of = raw
         for start in periods or [None]:
-            chosen = files.filter(F.col("period").eqNullSafe(F.lit(start)))
-            yield raw.join(chosen, F.col("export_file").eqNullSafe(F.col("file")), "left_semi")
+            yield raw_of.where(own.eqNullSafe(F.lit(start))).select(*raw.columns)
     finally:
+        turning.unpersist()
         files.unpersist()

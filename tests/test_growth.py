@@ -39,3 +39,14 @@ def test_quarantine_reads_the_records_once(spark, tmp_dir, monkeypatch):
     assert spark.read.parquet(f"{tmp_dir}/bad").first().bad_columns == ["incoming_calls", "service_level_20s"]
     assert spark.read.parquet(f"{tmp_dir}/clean").columns == build_detail(raw).columns
     assert len(built) == 1 and "bad_columns" in built[0][0].columns
+
+
+def test_batches_look_up_only_files_received_over_the_turn(spark, tmp_dir):
+    day = [(1, 5, 5, 0, 1, 1, 1, None)]
+    old, new = (raw_rows(spark, day, export_file=f"{y}.csv", received_at=datetime(y, 5, 1)) for y in (2024, 2025))
+    whole = stored(old.union(new), f"{tmp_dir}/whole")
+    seen = [("Join" in plan(b), [r.export_file for r in b.collect()]) for b in upserts.receipt_batches(whole)]
+    assert seen == [(False, ["2024.csv"]), (False, ["2025.csv"])]
+    late = raw_rows(spark, day, export_file="2024.csv", received_at=datetime(2025, 1, 1))
+    turned = stored(whole.union(late), f"{tmp_dir}/turned")
+    assert [b.count() for b in upserts.receipt_batches(turned)] == [3]
