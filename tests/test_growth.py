@@ -50,3 +50,11 @@ def test_batches_look_up_only_files_received_over_the_turn(spark, tmp_dir):
     late = raw_rows(spark, day, export_file="2024.csv", received_at=datetime(2025, 1, 1))
     turned = stored(whole.union(late), f"{tmp_dir}/turned")
     assert [b.count() for b in upserts.receipt_batches(turned)] == [3]
+
+
+
+def test_csv_copies_are_split(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(exports, "RECORDS_PER_FILE", 4)
+    exports.write_interval_csv(edge_raw(spark).coalesce(1), f"{tmp_dir}/csv")
+    assert len(glob.glob(f"{tmp_dir}/csv/*.csv")) == 3
+    assert exports.read_interval_csv(spark, f"{tmp_dir}/csv").count() == 10
