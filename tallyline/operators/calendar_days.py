@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.bands import BAND_BOUNDS, SEVERITY_THRESHOLDS
 from tallyline.operators.detail import build_detail
+from tallyline.sources.tables import deal_out
 
 FIGURES = ("incoming", "answered", "abandoned", "abandon_rate_pct", "asa_sec", "aht_sec", "waiting_time_sec", "service_level_pct")
 # Abandonment from which the report shows red, and the wait beyond which its last band begins.
@@ -20,8 +21,9 @@ def queue_day_series(raw: DataFrame, periods: DataFrame) -> DataFrame:
     ``periods`` gives the day on which each export file starts (``export_file, day_one``). Records whose day is
     unknown or outside the years 1 to 9999 are left out. Repeated records count once; where the export that counts
     has several different ones for a day (``lines``), nothing tells which is right, and the figures are NULL.
+    All that concerns a single file is done where its records were brought together once.
     """
-    detail = build_detail(raw.dropDuplicates())
+    detail = build_detail(deal_out(raw, "export_file").dropDuplicates())
     ordinal = F.unix_date("day_one").cast("long") + F.col("interval_no") - 1
     first, last = (F.unix_date(F.lit(day).cast("date")) for day in ("0001-01-01", "9999-12-31"))
     dated = (
@@ -33,9 +35,9 @@ def queue_day_series(raw: DataFrame, periods: DataFrame) -> DataFrame:
     by_file = dated.groupBy("center", "queue", "day", "export_file").agg(
         F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"), F.first(F.struct(*FIGURES)).alias("figures")
     )
-    order = F.struct("received_at", "export_file")
+    # No two rows of a day have the same file, so nothing after it is ever compared.
     by_day = by_file.groupBy("center", "queue", "day").agg(
-        F.count(F.lit(1)).alias("exports"), F.max_by(F.struct("export_file", "lines", "figures"), order).alias("latest")
+        F.count(F.lit(1)).alias("exports"), F.max(F.struct("received_at", "export_file", "lines", "figures")).alias("latest")
     )
     figures = (F.when(F.col("latest.lines") == 1, F.col(f"latest.figures.{name}")).alias(name) for name in FIGURES)
     return by_day.select("center", "queue", "day", "latest.export_file", "exports", "latest.lines", *figures)

@@ -58,3 +58,10 @@ def test_csv_copies_are_split(spark, tmp_dir, monkeypatch):
     exports.write_interval_csv(edge_raw(spark).coalesce(1), f"{tmp_dir}/csv")
     assert len(glob.glob(f"{tmp_dir}/csv/*.csv")) == 3
     assert exports.read_interval_csv(spark, f"{tmp_dir}/csv").count() == 10
+
+
+def test_day_series_moves_records_once_per_file_and_once_per_day(spark, tmp_dir):
+    raw = stored(edge_raw(spark), f"{tmp_dir}/raw")
+    periods = stored(spark.sql("select 'f.csv' as export_file, date'2025-01-01' as day_one"), f"{tmp_dir}/periods")
+    text = plan(calendar_days.queue_day_series(raw, periods))
+    assert text.count("Exchange hashpartitioning") == 2
