@@ -65,3 +65,10 @@ def test_day_series_moves_records_once_per_file_and_once_per_day(spark, tmp_dir)
     periods = stored(spark.sql("select 'f.csv' as export_file, date'2025-01-01' as day_one"), f"{tmp_dir}/periods")
     text = plan(calendar_days.queue_day_series(raw, periods))
     assert text.count("Exchange hashpartitioning") == 2
+
+
+def test_episodes_move_red_days_only_besides(spark, tmp_dir):
+    raw = stored(edge_raw(spark), f"{tmp_dir}/raw")
+    periods = stored(spark.sql("select 'f.csv' as export_file, date'2025-01-01' as day_one"), f"{tmp_dir}/periods")
+    text = plan(calendar_days.collapse_episodes(calendar_days.queue_day_series(raw, periods)))
+    assert text.count("Exchange hashpartitioning") == 3
