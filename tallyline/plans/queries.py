@@ -19,7 +19,7 @@ from tallyline.plans import batch, history, upserts
 from tallyline.plans.versions import read_current
 from tallyline.plans.workspace import scratch_path
 from tallyline.sources import exports as csv
-from tallyline.sources.tables import ORIGIN_COLUMNS, read_exports, read_intervals, read_table, read_wait_bands, table_path, write_dataset
+from tallyline.sources.tables import ORIGIN_COLUMNS, deal_out, read_exports, read_intervals, read_table, read_wait_bands, table_path, write_dataset
 from tallyline.streaming import jobs as streams
 
 
@@ -239,7 +239,7 @@ def collapse_episodes(spark: SparkSession, base: str) -> DataFrame:
 
 def rolling_week_rates(spark: SparkSession, base: str) -> DataFrame:
     """Seven-day abandonment rate per file and day, with its change on the week before."""
-    return series.rolling_week_rates(build_detail(read_intervals(spark, base).dropDuplicates()))
+    return series.rolling_week_rates(build_detail(deal_out(read_intervals(spark, base), "export_file").dropDuplicates()))
 
 
 def incoming_forecast(spark: SparkSession, base: str) -> DataFrame:

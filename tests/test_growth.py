@@ -72,3 +72,10 @@ def test_episodes_move_red_days_only_besides(spark, tmp_dir):
     periods = stored(spark.sql("select 'f.csv' as export_file, date'2025-01-01' as day_one"), f"{tmp_dir}/periods")
     text = plan(calendar_days.collapse_episodes(calendar_days.queue_day_series(raw, periods)))
     assert text.count("Exchange hashpartitioning") == 3
+
+
+
+def test_rolling_weeks_move_records_once(spark, tmp_dir):
+    raw = stored(edge_raw(spark), f"{tmp_dir}/raw")
+    text = plan(series.rolling_week_rates(build_detail(deal_out(raw, "export_file").dropDuplicates())))
+    assert text.count("Exchange") == 1
