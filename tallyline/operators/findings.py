@@ -77,10 +77,12 @@ def abandon_drivers(detail: DataFrame) -> DataFrame:
     weights if a variable is constant or the fit isn't unique.
     """
     names = ["abandoned", *DRIVERS]
-    complete = detail.select(*(F.col(c).cast("double").alias(c) for c in names)).dropna()
+    # A filter would type every cell a second time; figures of incomplete records are left NULL instead.
+    complete = F.greatest(*(F.col(c).isNull() for c in names)) == F.lit(False)
+    figures = detail.select(*names).select(*(F.when(complete, F.col(c).cast("double")).alias(c) for c in names))
     pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    moments = complete.agg(
-        F.count(F.lit(1)).alias("n"),
+    moments = figures.agg(
+        F.count("abandoned").alias("n"),
         F.array(*((F.min(c) < F.max(c)) for c in names)).alias("varies"),
         F.array(*(F.covar_pop(names[i], names[j]) for i, j in pairs)).alias("moments"),
     )

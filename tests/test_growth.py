@@ -79,3 +79,7 @@ def test_rolling_weeks_move_records_once(spark, tmp_dir):
     raw = stored(edge_raw(spark), f"{tmp_dir}/raw")
     text = plan(series.rolling_week_rates(build_detail(deal_out(raw, "export_file").dropDuplicates())))
     assert text.count("Exchange") == 1
+
+
+def test_drivers_type_no_cell_for_a_filter(spark, tmp_dir):
+    assert "- Filter" not in plan(findings.abandon_drivers(build_detail(stored(edge_raw(spark), f"{tmp_dir}/raw"))))
