@@ -83,3 +83,8 @@ def test_rolling_weeks_move_records_once(spark, tmp_dir):
 
 def test_drivers_type_no_cell_for_a_filter(spark, tmp_dir):
     assert "- Filter" not in plan(findings.abandon_drivers(build_detail(stored(edge_raw(spark), f"{tmp_dir}/raw"))))
+
+
+def test_changed_lines_are_dealt_out_before_they_are_counted(spark, tmp_dir):
+    text = plan(deliveries.delivery_changes(stored(edge_raw(spark), f"{tmp_dir}/raw")))
+    assert "REPARTITION_BY" in text
