@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from tallyline.llm.components import connected, roots
-from tallyline.llm.near_dedup import near_duplicates, new_links, shingles, signature
+from tallyline.llm.near_dedup import candidates, near_duplicates, new_links, shingles, signature
 
 SCHEMA = "doc_id long, text string, node string, component_id int"
 
@@ -94,3 +94,13 @@ def test_documents_at_the_threshold_beside_a_large_group(spark):
         assert 75 * len(a | b) <= 100 * len(a & b) < 78 * len(a | b)
     got = result(spark, texts)
     assert {i: r[1] for i, r in got.items() if r[1] != 0} == {}
+
+
+def test_only_likely_partners_of_other_groups_are_compared():
+    """1 and 2 are alike and apart, 3 and 4 are alike and already together, and 5 is like none."""
+    pick = random.Random(4)
+    base = [[f"{k}w{i}" for i in range(100)] for k in range(3)]
+    texts = [edited(pick, base[k], edits) for k, edits in ((0, 1), (0, 1), (1, 1), (1, 1), (2, 0))]
+    signatures = np.stack([signature(shingles(t)) for t in texts])
+    assert candidates(np.arange(1, 6), np.array([1, 2, 3, 3, 5]), signatures) == [[1, 2]]
+    assert candidates(np.arange(1, 6), np.array([1, 2, 3, 4, 5]), signatures) == [[1, 2], [3, 4]]

@@ -1,12 +1,15 @@
 """What keeps jobs within bounds as the tables grow: how rows are dealt out, and how often they are moved or typed."""
 
 import glob
+import os
+import time
 from datetime import datetime
 
 from rows import edge_raw, raw_rows
 from tallyline.operators import calendar_days, deliveries, findings, quality, series
 from tallyline.operators.detail import build_detail
 from tallyline.plans import batch, upserts
+from tallyline.plans.workspace import shuffles_freed
 from tallyline.sources import exports
 from tallyline.sources.tables import deal_out
 
@@ -88,3 +91,16 @@ def test_drivers_type_no_cell_for_a_filter(spark, tmp_dir):
 def test_changed_lines_are_dealt_out_before_they_are_counted(spark, tmp_dir):
     text = plan(deliveries.delivery_changes(stored(edge_raw(spark), f"{tmp_dir}/raw")))
     assert "REPARTITION_BY" in text
+
+
+def test_shuffles_are_freed_when_a_job_ends(spark, tmp_dir):
+    """Jobs within the context leave no shuffle data behind, and the session is as it was afterwards."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()[0].getPath()
+    before, present = spark.conf.get(key), set(glob.glob(f"{folder}/*/shuffle_*.data"))
+    with shuffles_freed(spark):
+        spark.range(1000).repartition(3).write.parquet(f"{tmp_dir}/freed")
+    deadline = time.time() + 20
+    while (left := set(glob.glob(f"{folder}/*/shuffle_*.data")) - present) and time.time() < deadline:
+        time.sleep(0.1)
+    assert os.path.isdir(folder) and not left and spark.conf.get(key) == before
