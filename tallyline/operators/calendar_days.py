@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.bands import BAND_BOUNDS, SEVERITY_THRESHOLDS
 from tallyline.operators.detail import build_detail
-from tallyline.sources.tables import deal_out
+from tallyline.sources.tables import deal_out, slices
 
 FIGURES = ("incoming", "answered", "abandoned", "abandon_rate_pct", "asa_sec", "aht_sec", "waiting_time_sec", "service_level_pct")
 # Abandonment from which the report shows red, and the wait beyond which its last band begins.
@@ -32,11 +32,12 @@ def queue_day_series(raw: DataFrame, periods: DataFrame) -> DataFrame:
         .where(F.col("ordinal").between(first, last))
         .withColumn("day", F.date_from_unix_date(F.col("ordinal").cast("int")))
     )
+    # Plain numbers are added up in a hash table; a struct of them would have all records sorted first.
     by_file = dated.groupBy("center", "queue", "day", "export_file").agg(
-        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"), F.first(F.struct(*FIGURES)).alias("figures")
-    )
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"), *(F.first(name).alias(name) for name in FIGURES)
+    ).withColumn("figures", F.struct(*FIGURES))
     # No two rows of a day have the same file, so nothing after it is ever compared.
-    by_day = by_file.groupBy("center", "queue", "day").agg(
+    by_day = by_file.repartition(slices(raw), "center", "queue", "day").groupBy("center", "queue", "day").agg(
         F.count(F.lit(1)).alias("exports"), F.max(F.struct("received_at", "export_file", "lines", "figures")).alias("latest")
     )
     figures = (F.when(F.col("latest.lines") == 1, F.col(f"latest.figures.{name}")).alias(name) for name in FIGURES)

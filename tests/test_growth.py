@@ -11,7 +11,7 @@ from tallyline.operators.detail import build_detail
 from tallyline.plans import batch, upserts
 from tallyline.plans.workspace import shuffles_freed
 from tallyline.sources import exports
-from tallyline.sources.tables import deal_out
+from tallyline.sources.tables import deal_out, slices
 
 
 def plan(df):
@@ -28,6 +28,20 @@ def test_partitions_grow_with_the_input(spark):
     assert deal_out(spark.range(0, 1000, 1, 6), "id").rdd.getNumPartitions() == 96
 
 
+def test_nothing_is_dealt_out_to_one_partition(spark):
+    empty = spark.createDataFrame([], "id long")
+    assert deal_out(empty, "id").collect() == [] and slices(empty) >= 1
+
+
+def test_partitions_of_small_input_are_not_put_together(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert deal_out(spark.range(0, 1000, 1, 6), "id").rdd.getNumPartitions() == 96
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_distinct_records_are_dealt_out_before_they_are_counted(spark, tmp_dir):
     text = plan(quality.distinct_intervals(stored(edge_raw(spark), f"{tmp_dir}/raw")))
     assert text.count("Exchange") == 1 and text.rindex("HashAggregate") < text.index("Exchange")
