@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from tallyline.llm.components import connected, roots
-from tallyline.llm.near_dedup import candidates, near_duplicates, new_links, shingles, signature
+from tallyline.llm.near_dedup import candidates, near_duplicates, new_links, rare_shingles, shingles, signature
 
 SCHEMA = "doc_id long, text string, node string, component_id int"
 
@@ -104,3 +104,13 @@ def test_only_likely_partners_of_other_groups_are_compared():
     signatures = np.stack([signature(shingles(t)) for t in texts])
     assert candidates(np.arange(1, 6), np.array([1, 2, 3, 3, 5]), signatures) == [[1, 2]]
     assert candidates(np.arange(1, 6), np.array([1, 2, 3, 4, 5]), signatures) == [[1, 2], [3, 4]]
+
+
+def test_edited_copies_beyond_the_threshold_are_not_compared(spark):
+    """Each copy has over a quarter of its shingles to itself, so only the two that differ in a word are left to compare."""
+    pick = random.Random(9)
+    base = [f"b{i}" for i in range(100)]
+    texts = [edited(pick, base[:4] + base, 9) for _ in range(300)] + [" ".join(base), " ".join([*base[:99], "end"])]
+    sets = spark.createDataFrame([(i, shingles(t).view(np.int64).tolist()) for i, t in enumerate(texts)], "id long, set array<long>")
+    left = {r.id for r in rare_shingles(sets).select("id").distinct().collect()}
+    assert {300, 301} <= left and len(left) < 30
