@@ -86,3 +86,11 @@ def test_same_as_a_plain_search_of_all_lines(spark):
     found = {(r.doc_id, r.start) for r in got if "\n" not in "\n".join(texts[r.doc_id])[r.start : r.end]}
     assert found == want
     assert all(r.kept == ((r.doc_id, r.start) == (r.keep_id, r.keep_start)) for r in got)
+
+
+def test_a_passage_within_longer_lines(spark):
+    words = LONG.split()
+    passage = f"{' '.join(words[:15])}. {' '.join(words[15:40])}! {' '.join(words[40:])}."
+    docs = frame(spark, [(1, f"Own start of one. {passage} And an end"), (2, f"Another one that runs {passage} Other end")])
+    texts = {r.doc_id: r.text for r in remove_passages(docs, repeated_passages(docs)).collect()}
+    assert texts == {1: f"Own start of one. {passage} And an end", 2: f"Another one that runs {' '.join(words[:15])}. Other end"}
