interval_repair: keep generated methods short enough to be compiled

Symptom: Repairing records took far more CPU than typing them, although few cells need a second reading.
Evidence: Spark had put all steps into one generated method of 28,323 bytes; the JVM only interprets methods of 8,000 bytes or more.
Fix: The step that reads cells again also lists the unreadable ones, in place of a flag for each cell, so Spark generates short methods for it; the longest is now 5,220 bytes.
Effect: at 1 GB of input CPU 1631 -> 1237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 142 -> 90 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8165 -> 5580 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.50 GB, longest task 106 -> 91 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1315 -> 867 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 98 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -49,14 +49,16 @@ def repaired_detail(raw: DataFrame) -> DataFrame:
     figures = {cell: figure for names, _ in readers for cell, figure in names.items()}
     strict = typed_cells(raw, (*ORIGIN_COLUMNS, *figures))
     again = {figure: F.coalesce(F.col(figure), read(cell)) for names, read in readers for cell, figure in names.items()}
-    # Of each cell only whether it was unreadable is needed from here on.
-    read = strict.withColumns(again | {cell: F.col(figure).isNull() for cell, figure in figures.items()})
+    # Of the cells only the names of those that were unreadable are needed from here on. Listing them in this step also has Spark
+    # generate many short methods for it, not one for all steps that is too long for the JVM to compile.
+    unread = F.array_compact(F.array(*(F.when(F.col(figures[cell]).isNull(), F.lit(cell)) for cell in sorted(figures))))
+    read = strict.select(*ORIGIN_COLUMNS, *(figure.alias(name) for name, figure in again.items()), unread.alias("unread"))
 
     incoming, answered, abandoned = (F.col(c).cast("long") for c in ("incoming", "answered", "abandoned"))
     others = {"incoming": answered + abandoned, "answered": incoming - abandoned, "abandoned": incoming - answered}
     filled = read.withColumns(
         {name: F.coalesce(name, F.when(rest.between(0, MOST_CALLS), rest).cast("int")) for name, rest in others.items()}
     )
-    repaired = [F.when(F.col(cell) & F.col(figures[cell]).isNotNull(), F.lit(cell)) for cell in sorted(figures)]
+    repaired = [F.when(F.array_contains("unread", cell) & F.col(figures[cell]).isNotNull(), F.lit(cell)) for cell in sorted(figures)]
     named = filled.withColumn("repaired_columns", F.array_compact(F.array(*repaired)))
     return add_kpis(named).select(*ORIGIN_COLUMNS, *DETAIL_KPI_COLUMNS, "repaired_columns")

@@ -2,12 +2,14 @@
 
 import glob
 import os
+import re
 import time
 from datetime import datetime
 
 from rows import edge_raw, raw_rows
 from tallyline.operators import calendar_days, deliveries, findings, quality, series
 from tallyline.operators.detail import build_detail
+from tallyline.operators.repair import repaired_detail
 from tallyline.plans import batch, upserts
 from tallyline.plans.workspace import shuffles_freed
 from tallyline.sources import exports
@@ -92,6 +94,14 @@ def test_episodes_move_red_days_only_besides(spark, tmp_dir):
 
 
 
+def test_repair_generates_methods_that_the_jvm_compiles(spark, tmp_dir):
+    """The JVM only ever interprets methods of 8,000 bytes or more."""
+    repaired = repaired_detail(stored(edge_raw(spark), f"{tmp_dir}/raw"))
+    text = spark._jvm.PythonSQLUtils.explainString(repaired._jdf.queryExecution(), "codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_rolling_weeks_move_records_once(spark, tmp_dir):
     raw = stored(edge_raw(spark), f"{tmp_dir}/raw")
     text = plan(series.rolling_week_rates(build_detail(deal_out(raw, "export_file").dropDuplicates())))
